@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -35,6 +36,8 @@ def _sort_key(v):
         return (0, "")
     if isinstance(v, float):
         return (1, round(v, 6))
+    if isinstance(v, (list, tuple)):
+        return (2, tuple(_sort_key(x) for x in v))
     return (1, v)
 
 
@@ -46,24 +49,37 @@ def rows_of(df: pd.DataFrame) -> list[tuple]:
     return sorted(rows, key=lambda r: tuple(_sort_key(v) for v in r))
 
 
+def _close(va, ve, rel: float, abs_tol: float) -> bool:
+    if hasattr(va, "item") and not isinstance(va, (list, tuple)):
+        va = va.item()
+    if hasattr(ve, "item") and not isinstance(ve, (list, tuple)):
+        ve = ve.item()
+    if isinstance(va, float) and math.isnan(va):
+        va = None
+    if isinstance(ve, float) and math.isnan(ve):
+        ve = None
+    if va is None or ve is None:
+        return va is None and ve is None
+    if isinstance(va, (list, tuple)) or isinstance(ve, (list, tuple)):
+        return (isinstance(va, (list, tuple)) and isinstance(ve, (list, tuple)) and len(va) == len(ve)
+                and all(_close(x, y, rel, abs_tol) for x, y in zip(va, ve)))
+    if isinstance(va, dt.date) and isinstance(ve, dt.date):
+        if not isinstance(va, dt.datetime) or not isinstance(ve, dt.datetime):
+            va = va.date() if isinstance(va, dt.datetime) else va
+            ve = ve.date() if isinstance(ve, dt.datetime) else ve
+        return va == ve
+    if isinstance(va, float) or isinstance(ve, float):
+        return math.isclose(float(va), float(ve), rel_tol=rel, abs_tol=abs_tol)
+    return va == ve
+
+
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, rel: float = 1e-9,
                      abs_tol: float = 1e-6) -> None:
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
     a, e = rows_of(actual), rows_of(expected)
     assert len(a) == len(e), f"{len(a)} rows, expected {len(e)}"
     for ra, re_ in zip(a, e):
-        for va, ve in zip(ra, re_):
-            if isinstance(va, float) or isinstance(ve, float):
-                if va is None or ve is None:
-                    assert va is None and ve is None, (ra, re_)
-                else:
-                    assert math.isclose(float(va), float(ve), rel_tol=rel, abs_tol=abs_tol), (ra, re_)
-            else:
-                if hasattr(va, "item"):
-                    va = va.item()
-                if hasattr(ve, "item"):
-                    ve = ve.item()
-                assert va == ve, (ra, re_)
+        assert all(_close(va, ve, rel, abs_tol) for va, ve in zip(ra, re_)), (ra, re_)
 
 
 def spark_rows(df) -> pd.DataFrame:
