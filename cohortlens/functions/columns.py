@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType
 
 # A decimal number as written in the release files: optional sign, digits with
-# an optional fraction, optional exponent, surrounding blanks allowed.
-DECIMAL_PATTERN = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"
+# an optional fraction, optional exponent, surrounding spaces allowed.
+DECIMAL_PATTERN = r"^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *$"
 
 
 def _col(c: Column | str) -> Column:

@@ -281,7 +281,7 @@ SELECT day, model_version, prediction, COALESCE(class_name, 'unknown') AS class_
 FROM c LEFT JOIN class_names ON prediction = class_id
 """
 
-_SCORE_SQL = (r"CASE WHEN regexp_matches(score, '^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$') "
+_SCORE_SQL = (r"CASE WHEN regexp_matches(score, '^ *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *$') "
               r"THEN CAST(trim(score) AS DOUBLE) END")
 
 EXPERIMENT_LEADERBOARD_SQL = f"""
