@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortlens.functions.columns import null_if_nan
 from cohortlens.operators import cleaning, profiling
 from cohortlens.operators.splits import assign_splits, row_key, split_sizes_three_way
-from cohortlens.session import new_run_dir
+from cohortlens.session import new_run_dir, stage_writer
 from cohortlens.sources.tables import SALARY_TABLE, read_table
 
 log = logging.getLogger(__name__)
@@ -86,9 +86,14 @@ def label_encode_categories(spark: SparkSession, root: str, save_to: str | None
     return save_dictionaries(spark, cleaning.fit_label_dictionaries(trimmed), path)
 
 
-def clean_salary_table(spark: SparkSession, root: str) -> DataFrame:
-    """The full preparation: dedupe, impute, cohort age, trim, encode."""
-    clean, _ = cleaning.clean_salary_table(salaries(spark, root), SALARY)
+def clean_salary_table(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """The full preparation: dedupe, impute, cohort age, trim, encode.
+
+    The trimmed rows and the label dictionaries are stored under ``work_dir``
+    (a new run folder by default) before encoding.
+    """
+    stage = stage_writer(spark, work_dir or new_run_dir(spark, "clean_salary_table"))
+    clean, _ = cleaning.clean_salary_table(salaries(spark, root), SALARY, stage=stage)
     return clean
 
 

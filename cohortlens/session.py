@@ -53,3 +53,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return os.path.join(checkpoint_root(spark), WORK_SUBDIR, f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def stage_writer(spark: SparkSession, folder: str):
+    """A ``stage(df, name)`` function that writes ``df`` to ``<folder>/<name>`` and reads it back.
+
+    Used to cut long lineages at points that are read more than once; the
+    stored copy lives on the shared checkpoint storage, so it survives lost
+    executors.
+    """
+    def stage(df, name: str):
+        path = f"{folder.rstrip('/')}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    return stage
