@@ -190,8 +190,8 @@ def available_filters(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ reference SQL
 
-_YEAR_INT_SQL = "COALESCE(TRY_CAST(trunc(CASE WHEN isnan(year) THEN NULL ELSE year END) AS INTEGER), 0)"
-_SALARY_SQL = "CASE WHEN isnan(average_salary_norm_med) THEN NULL ELSE average_salary_norm_med END"
+_YEAR_INT_SQL = "COALESCE(TRY_CAST(trunc(CASE WHEN (isnan(year) OR CAST(year AS VARCHAR) = 'nan') THEN NULL ELSE year END) AS INTEGER), 0)"
+_SALARY_SQL = "CASE WHEN (isnan(average_salary_norm_med) OR CAST(average_salary_norm_med AS VARCHAR) = 'nan') THEN NULL ELSE average_salary_norm_med END"
 
 SALARY_FACTS_SQL = f"""
   SELECT object_name, specialty, university, {_YEAR_INT_SQL} AS year, {_SALARY_SQL} AS salary

@@ -152,12 +152,12 @@ _TYPE_NAMES = {c: ("double" if c in _DOUBLE_COLUMNS else "timestamp" if c == "lo
 
 
 def _missing_sql(c: str) -> str:
-    return f"({c} IS NULL OR isnan({c}))" if c in _DOUBLE_COLUMNS else f"{c} IS NULL"
+    return f"({c} IS NULL OR (isnan({c}) OR CAST({c} AS VARCHAR) = 'nan'))" if c in _DOUBLE_COLUMNS else f"{c} IS NULL"
 
 
 COERCE_YEAR_SQL = """
 SELECT year_raw, COALESCE(TRY_CAST(trunc(year_raw) AS INTEGER), 0) AS year_int, count(*) AS n_rows
-FROM (SELECT CASE WHEN isnan(year) THEN NULL ELSE year END AS year_raw FROM graduate_salaries)
+FROM (SELECT CASE WHEN (isnan(year) OR CAST(year AS VARCHAR) = 'nan') THEN NULL ELSE year END AS year_raw FROM graduate_salaries)
 GROUP BY year_raw
 """
 
@@ -190,7 +190,7 @@ DEDUPE_SALARY_ROWS_SQL = "SELECT DISTINCT * EXCLUDE (oktmo, okato) FROM graduate
 _MEASURES = cleaning.SALARY_MEASURES
 _SHARE = cleaning.WORK_STUDY_SHARE
 _KEY_SQL = "object_name IS NOT NULL AND university IS NOT NULL AND specialty IS NOT NULL"
-_NO_NAN_SQL = ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" for c in (*_MEASURES, _SHARE))
+_NO_NAN_SQL = ", ".join(f"CASE WHEN (isnan({c}) OR CAST({c} AS VARCHAR) = 'nan') THEN NULL ELSE {c} END AS {c}" for c in (*_MEASURES, _SHARE))
 
 _NORMALISED_SQL = f"SELECT * REPLACE ({_NO_NAN_SQL}) FROM ({DEDUPE_SALARY_ROWS_SQL})"
 
@@ -209,7 +209,7 @@ FROM f
 """
 
 IMPUTE_WORK_STUDY_SHARE_SQL = f"""
-WITH d AS (SELECT * REPLACE (CASE WHEN isnan({_SHARE}) THEN NULL ELSE {_SHARE} END AS {_SHARE})
+WITH d AS (SELECT * REPLACE (CASE WHEN (isnan({_SHARE}) OR CAST({_SHARE} AS VARCHAR) = 'nan') THEN NULL ELSE {_SHARE} END AS {_SHARE})
            FROM ({DEDUPE_SALARY_ROWS_SQL})),
 g AS (SELECT object_name, university, specialty, median({_SHARE}) AS m FROM d WHERE {_KEY_SQL} GROUP BY ALL)
 SELECT d.* REPLACE (COALESCE(d.{_SHARE}, g.m, 0.0) AS {_SHARE})
@@ -234,7 +234,7 @@ APPROX_MEDIAN_BOUNDS_SQL = f"""
 SELECT object_name, university, specialty, count(*) AS n,
        list_sort(list({SALARY})) AS sorted_salaries
 FROM graduate_salaries
-WHERE {_KEY_SQL} AND {SALARY} IS NOT NULL AND NOT isnan({SALARY})
+WHERE {_KEY_SQL} AND {SALARY} IS NOT NULL AND NOT (isnan({SALARY}) OR CAST({SALARY} AS VARCHAR) = 'nan')
 GROUP BY ALL
 """
 

@@ -255,11 +255,11 @@ STANDARDIZE_FEATURES_SQL = """
 WITH e AS (
   SELECT unnest(generate_series(1, len(features))) AS p, unnest(features) AS x
   FROM training_rows WHERE dataset_type = 'train'),
-s AS (SELECT p, avg(CASE WHEN isnan(x) THEN NULL ELSE x END) AS m,
-             stddev_pop(CASE WHEN isnan(x) THEN NULL ELSE x END) AS sd FROM e GROUP BY p),
+s AS (SELECT p, avg(CASE WHEN (isnan(x) OR CAST(x AS VARCHAR) = 'nan') THEN NULL ELSE x END) AS m,
+             stddev_pop(CASE WHEN (isnan(x) OR CAST(x AS VARCHAR) = 'nan') THEN NULL ELSE x END) AS sd FROM e GROUP BY p),
 l AS (SELECT list(m ORDER BY p) AS ms, list(sd ORDER BY p) AS sds FROM s)
 SELECT id, dataset_type,
-       list_transform(features, lambda x, i: CASE WHEN x IS NULL OR isnan(x) THEN NULL
+       list_transform(features, lambda x, i: CASE WHEN x IS NULL OR (isnan(x) OR CAST(x AS VARCHAR) = 'nan') THEN NULL
                                               WHEN sds[i] = 0 THEN x - ms[i]
                                               ELSE (x - ms[i]) / sds[i] END) AS features,
        target
@@ -309,7 +309,7 @@ SELECT reason, count(*) AS n_rows FROM (
   SELECT CASE WHEN rn > 1 THEN 'repeat'
               WHEN features IS NULL THEN 'null_features'
               WHEN len(features) <> 4 THEN 'wrong_length'
-              WHEN list_bool_or(list_transform(features, lambda x: x IS NULL OR isnan(x))) THEN 'bad_value'
+              WHEN list_bool_or(list_transform(features, lambda x: x IS NULL OR (isnan(x) OR CAST(x AS VARCHAR) = 'nan'))) THEN 'bad_value'
               ELSE 'ok' END AS reason
   FROM r) GROUP BY reason
 """
