@@ -50,7 +50,7 @@ def default_params(name: str) -> dict:
         "logistic_regression": {"penalty": "l2", "C": 1.0, "max_iter": 100},
         "random_forest": {"n_estimators": 100, "criterion": "entropy", "max_depth": MAX_DEPTH, "seed": 0},
         "knn": {"n_neighbors": 5, "metric": "minkowski", "p": 2},
-        "linear_svm": {"kernel": "linear", "C": 1.0, "multiclass": "one_vs_rest", "max_iter": 100},
+        "linear_svm": {"kernel": "linear", "C": 1.0, "multiclass": "one_vs_rest", "max_iter": 100, "tol": 1e-4},
         "gaussian_nb": {"var_smoothing": 1e-9},
         "decision_tree": {"criterion": "entropy", "max_depth": MAX_DEPTH, "seed": 0},
     }[name]
@@ -69,8 +69,9 @@ def _estimator(name: str, params: dict, n_train: int):
         return DecisionTreeClassifier(featuresCol="_vec", labelCol="_y", impurity=params["criterion"],
                                       maxDepth=params["max_depth"], maxBins=64, seed=params["seed"])
     if name == "linear_svm":
-        svc = LinearSVC(regParam=reg, standardization=False, maxIter=params["max_iter"])
-        return OneVsRest(classifier=svc, featuresCol="_vec", labelCol="_y")
+        svc = LinearSVC(regParam=reg, standardization=False, maxIter=params["max_iter"], tol=params["tol"])
+        # The binary problems are independent: fit them side by side.
+        return OneVsRest(classifier=svc, featuresCol="_vec", labelCol="_y", parallelism=4)
     raise ValueError(f"not an MLlib model: {name}")
 
 
@@ -135,9 +136,14 @@ def fit_model(name: str, train: DataFrame, features: Sequence[str] = FEATURES, l
         return FlowerModel(name, params, fit_gaussian_nb(train, feats, label, params["var_smoothing"]), feats)
     # Labels are indexed for training only, so the saved pipeline scores rows without labels.
     index_model = StringIndexer(inputCol=label, outputCol="_y", stringOrderType="alphabetAsc").fit(train)
-    indexed = index_model.transform(train)
-    n_train = indexed.count()
-    assembler = VectorAssembler(inputCols=list(feats), outputCol="_vec")
-    back = IndexToString(inputCol="prediction", outputCol="_pred_label", labels=index_model.labels)
-    pipeline = Pipeline(stages=[assembler, _estimator(name, params, n_train), back])
-    return FlowerModel(name, params, pipeline.fit(indexed), feats)
+    # Iterative solvers pass over the rows many times: keep them cached for the fit.
+    indexed = index_model.transform(train.select(*feats, label)).persist()
+    try:
+        n_train = indexed.count()
+        assembler = VectorAssembler(inputCols=list(feats), outputCol="_vec")
+        back = IndexToString(inputCol="prediction", outputCol="_pred_label", labels=index_model.labels)
+        pipeline = Pipeline(stages=[assembler, _estimator(name, params, n_train), back])
+        fitted = pipeline.fit(indexed)
+    finally:
+        indexed.unpersist()
+    return FlowerModel(name, params, fitted, feats)

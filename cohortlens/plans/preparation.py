@@ -98,8 +98,11 @@ def clean_salary_table(spark: SparkSession, root: str, work_dir: str | None = No
 
 
 def select_feature_columns(spark: SparkSession, root: str, target: str = SALARY) -> DataFrame:
-    """Model features of the cleaned table: position and name, in table order."""
-    clean = clean_salary_table(spark, root)
+    """Model features of the cleaned table: position and name, in table order.
+
+    Only the schema of the (lazy) cleaned table is needed, so nothing runs.
+    """
+    clean, _ = cleaning.clean_salary_table(salaries(spark, root), SALARY)
     features = cleaning.numeric_features(clean, target)
     return spark.createDataFrame(list(enumerate(features)), "position int, column_name string")
 
