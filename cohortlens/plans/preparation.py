@@ -60,16 +60,29 @@ def dedupe_salary_rows(spark: SparkSession, root: str, report: bool = True) -> D
     return deduped
 
 
+def stored_dedupe(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """The deduplicated table, written once and read back.
+
+    The imputations read it three times (series medians, the join, the
+    whole-column median); reading a stored copy avoids rescanning and
+    re-deduplicating the source for each.
+    """
+    stage = stage_writer(spark, work_dir or new_run_dir(spark, "deduped_salaries"))
+    return stage(cleaning.dedupe_rows(salaries(spark, root)), "deduped")
+
+
 def impute_salary_medians(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.impute_salary_medians(cleaning.dedupe_rows(salaries(spark, root)))
+    folder = new_run_dir(spark, "impute_salary_medians")
+    return cleaning.impute_salary_medians(stored_dedupe(spark, root, folder), stage=stage_writer(spark, folder))
 
 
 def impute_work_study_share(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.impute_work_study_share(cleaning.dedupe_rows(salaries(spark, root)))
+    return cleaning.impute_work_study_share(stored_dedupe(spark, root))
 
 
 def trim_three_sigma(spark: SparkSession, root: str) -> DataFrame:
-    imputed = cleaning.impute_salary_medians(cleaning.dedupe_rows(salaries(spark, root)))
+    folder = new_run_dir(spark, "trim_three_sigma")
+    imputed = cleaning.impute_salary_medians(stored_dedupe(spark, root, folder), stage=stage_writer(spark, folder))
     return cleaning.trim_three_sigma(imputed, SALARY)
 
 
@@ -107,10 +120,15 @@ def select_feature_columns(spark: SparkSession, root: str, target: str = SALARY)
     return spark.createDataFrame(list(enumerate(features)), "position int, column_name string")
 
 
-def keyed_clean_table(spark: SparkSession, root: str) -> DataFrame:
-    """The cleaned table with a content row key, so features and target stay paired."""
-    clean = clean_salary_table(spark, root)
-    return clean.withColumn("row_key", row_key(clean.columns))
+def keyed_clean_table(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """The cleaned table with a content row key, so features and target stay paired.
+
+    It is stored under ``work_dir`` (a new run folder by default): a split
+    reads it three times (count, bucket offsets, assignment).
+    """
+    folder = work_dir or new_run_dir(spark, "keyed_clean_table")
+    clean = clean_salary_table(spark, root, work_dir=folder)
+    return stage_writer(spark, folder)(clean.withColumn("row_key", row_key(clean.columns)), "keyed")
 
 
 def split_three_way(spark: SparkSession, root: str, seed: int = SPLIT_SEED) -> DataFrame:
