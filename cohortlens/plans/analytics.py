@@ -162,6 +162,26 @@ def forecast_every_series(spark: SparkSession, root: str, years_ahead: int = 3)
         "growth_rate_percent", "r2_score")
 
 
+# ------------------------------------------------------------ gender gap
+
+
+def salary_gender_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Mean salary of female and male rows per region and year, and the gap.
+
+    The 'total' subtotal rows are left out. gap = male - female;
+    gap_percent = 100 * gap / male (NULL when either side is missing or the
+    male mean is 0). One pivot with explicit values, so a single
+    aggregation.
+    """
+    raw = salaries(spark, root).where(F.col("object_name").isNotNull() & F.col("gender").isin("female", "male"))
+    facts = salary_facts(raw, ["object_name", "gender"])
+    wide = facts.groupBy("object_name", "year").pivot("gender", ["female", "male"]).agg(F.avg("salary"))
+    gap = F.col("male") - F.col("female")
+    return wide.select(
+        "object_name", "year", F.col("female").alias("female_salary"), F.col("male").alias("male_salary"),
+        gap.alias("gap"), (F.lit(100.0) * F.try_divide(gap, F.col("male"))).alias("gap_percent"))
+
+
 # ------------------------------------------------------------ filter lists
 
 
@@ -362,3 +382,14 @@ SELECT DISTINCT filter, value FROM (
   UNION ALL SELECT 'year', CAST({_YEAR_INT_SQL} AS VARCHAR) FROM graduate_salaries
 ) WHERE value IS NOT NULL ORDER BY filter, value
 """
+
+SALARY_GENDER_GAP_SQL = f"""
+WITH f AS (SELECT object_name, gender, {_YEAR_INT_SQL} AS year, {_SALARY_SQL} AS salary
+           FROM graduate_salaries WHERE object_name IS NOT NULL AND gender IN ('female', 'male')),
+w AS (SELECT object_name, year, avg(CASE WHEN gender = 'female' THEN salary END) AS female_salary,
+             avg(CASE WHEN gender = 'male' THEN salary END) AS male_salary
+      FROM f WHERE salary IS NOT NULL GROUP BY ALL)
+SELECT object_name, year, female_salary, male_salary, male_salary - female_salary AS gap,
+       100.0 * (male_salary - female_salary) / nullif(male_salary, 0) AS gap_percent
+FROM w
+"""
