@@ -28,7 +28,7 @@ def _train_rows(df):
     return [(r.idx, r.label, *[r[f] for f in FEATURES]) for r in df.collect()]
 
 
-@pytest.mark.parametrize("cell_size", [0.05, 0.5, 3.0])
+@pytest.mark.parametrize("cell_size", [0.05, 0.5, 3.0, None])
 def test_knn_matches_brute_force_with_ties(spark, cell_size):
     # Made-up points on a coarse grid so that many distances tie; repeated points included.
     rng = np.random.default_rng(3)
