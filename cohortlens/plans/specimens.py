@@ -20,6 +20,7 @@ from cohortlens.operators.knn import predict_nearest
 from cohortlens.operators.naive_bayes import fit_gaussian_nb, predict_gaussian_nb
 from cohortlens.operators.scaling import apply_standardizer, fit_standardizer, load_standardizer, save_standardizer
 from cohortlens.operators.splits import assign_splits, split_sizes_two_way
+from cohortlens.plans.ingest import READ_CASE_FILES_SQL
 from cohortlens.plans.tracking import UNKNOWN_CLASS, request_problem
 from cohortlens.session import new_run_dir
 from cohortlens.sources.case_files import case_status, read_cases
@@ -323,3 +324,65 @@ def score_requests_gnb(spark: SparkSession, root: str) -> DataFrame:
     named = _with_class_ids(scored, read_table(spark, root, CLASS_NAMES_TABLE), "label")
     return named.select("request_id", "arrived_at", "label", F.col("prediction_id").cast("int").alias("prediction"),
                         "class_name", "confidence")
+
+
+# ------------------------------------------------------------ reference SQL
+
+_NB_MODEL_SQL = """
+t AS (SELECT sepal_length AS f0, sepal_width AS f1, petal_length AS f2, petal_width AS f3, species AS label
+      FROM specimens WHERE sepal_length IS NOT NULL AND sepal_width IS NOT NULL AND petal_length IS NOT NULL
+                       AND petal_width IS NOT NULL AND species IS NOT NULL),
+st AS (SELECT avg(f0) AS m0, avg(f1) AS m1, avg(f2) AS m2, avg(f3) AS m3,
+              CASE WHEN stddev_pop(f0) = 0 THEN 1 ELSE stddev_pop(f0) END AS s0,
+              CASE WHEN stddev_pop(f1) = 0 THEN 1 ELSE stddev_pop(f1) END AS s1,
+              CASE WHEN stddev_pop(f2) = 0 THEN 1 ELSE stddev_pop(f2) END AS s2,
+              CASE WHEN stddev_pop(f3) = 0 THEN 1 ELSE stddev_pop(f3) END AS s3 FROM t),
+ts AS (SELECT label, (f0 - m0) / s0 AS f0, (f1 - m1) / s1 AS f1, (f2 - m2) / s2 AS f2, (f3 - m3) / s3 AS f3
+       FROM t, st),
+eps AS (SELECT 1e-9 * greatest(var_pop(f0), var_pop(f1), var_pop(f2), var_pop(f3)) AS e, count(*) AS total FROM ts),
+cls AS (SELECT label AS cls, count(*) AS n, avg(f0) AS a0, avg(f1) AS a1, avg(f2) AS a2, avg(f3) AS a3,
+               var_pop(f0) AS v0, var_pop(f1) AS v1, var_pop(f2) AS v2, var_pop(f3) AS v3 FROM ts GROUP BY label)
+"""
+
+
+def _nb_score_sql(x: str) -> str:
+    terms = " + ".join(
+        f"-0.5 * ln(2 * pi() * (v{i} + e)) - ({x}{i} - a{i}) * ({x}{i} - a{i}) / (2 * (v{i} + e))" for i in range(4))
+    return f"ln(n / total) + {terms}"
+
+
+GAUSSIAN_NB_CASE_PREDICTIONS_SQL = f"""
+WITH {_NB_MODEL_SQL},
+cases AS (
+  SELECT c.file_name, c.case_index, c.label, (c.f0 - m0) / s0 AS q0, (c.f1 - m1) / s1 AS q1,
+         (c.f2 - m2) / s2 AS q2, (c.f3 - m3) / s3 AS q3
+  FROM ({READ_CASE_FILES_SQL}) c, st),
+scored AS (
+  SELECT file_name, case_index, cls, {_nb_score_sql('q')} AS score,
+         row_number() OVER (PARTITION BY file_name, case_index ORDER BY {_nb_score_sql('q')} DESC, cls) AS rn
+  FROM cases, cls, eps WHERE q0 IS NOT NULL AND q1 IS NOT NULL AND q2 IS NOT NULL AND q3 IS NOT NULL)
+SELECT c.file_name, c.case_index, c.label, s.cls AS prediction, s.score AS log_score
+FROM cases c LEFT JOIN (SELECT * FROM scored WHERE rn = 1) s USING (file_name, case_index)
+"""
+
+SCORE_REQUESTS_GNB_SQL = f"""
+WITH {_NB_MODEL_SQL},
+req AS (
+  SELECT row_number() OVER () AS rid, request_id, arrived_at, (features[1] - m0) / s0 AS q0, (features[2] - m1) / s1 AS q1,
+         (features[3] - m2) / s2 AS q2, (features[4] - m3) / s3 AS q3
+  FROM prediction_requests, st
+  WHERE features IS NOT NULL AND len(features) = 4
+    AND NOT list_bool_or(list_transform(features, lambda x: x IS NULL OR isnan(x) OR CAST(x AS VARCHAR) = 'nan'))),
+scored AS (
+  SELECT rid, request_id, arrived_at, cls, {_nb_score_sql('q')} AS score FROM req, cls, eps),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY rid ORDER BY score DESC, cls) AS rn,
+         max(score) OVER (PARTITION BY rid) AS best
+  FROM scored),
+norm AS (
+  SELECT request_id, arrived_at, sum(exp(score - best)) OVER (PARTITION BY rid) AS z, rn, cls, score, best
+  FROM ranked)
+SELECT request_id, arrived_at, cls AS label, class_id AS prediction, COALESCE(class_name, 'unknown') AS class_name,
+       exp(score - best) / z AS confidence
+FROM norm LEFT JOIN class_names ON cls = class_name WHERE rn = 1
+"""

@@ -131,3 +131,15 @@ def test_score_requests_names_classes(spark, small_dir):
     valid = spark.read.parquet(f"{small_dir}/prediction_requests.parquet").where(
         "size(features) = 4 AND NOT exists(features, x -> x IS NULL OR isnan(x))").count()
     assert len(rows) == valid
+
+
+@pytest.mark.parametrize("job,sql", [
+    (S.gaussian_nb_case_predictions, S.GAUSSIAN_NB_CASE_PREDICTIONS_SQL),
+    (S.score_requests_gnb, S.SCORE_REQUESTS_GNB_SQL),
+], ids=["gaussian_nb_case_predictions", "score_requests_gnb"])
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_naive_bayes_matches_reference_sql(spark, small_dir, odd_dir, job, sql, which):
+    from tests.compare import assert_same_rows, duck
+
+    root = small_dir if which == "small" else odd_dir
+    assert_same_rows(job(spark, root).toPandas(), duck(root).execute(sql).df(), rel=1e-9, abs_tol=1e-9)
