@@ -107,12 +107,12 @@ class FlowerModel:
         """Model state plus a ``meta`` record of name, parameters and feature list."""
         spark = SparkSession.getActiveSession()
         if isinstance(self.state, PipelineModel):
-            self.state.write().overwrite().save(f"{path}/model")
+            self.state.write().save(f"{path}/model")
         else:
-            self.state.write.mode("overwrite").parquet(f"{path}/model")
+            self.state.write.mode("errorifexists").parquet(f"{path}/model")
         meta = {"name": self.name, "params": json.dumps(self.params), "features": list(self.features)}
         spark.createDataFrame([meta], "name string, params string, features array<string>") \
-            .coalesce(1).write.mode("overwrite").json(f"{path}/meta")
+            .coalesce(1).write.mode("errorifexists").json(f"{path}/meta")
 
 
 def load_model(spark: SparkSession, path: str) -> FlowerModel:

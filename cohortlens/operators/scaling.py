@@ -32,7 +32,7 @@ def apply_standardizer(df: DataFrame, stats: DataFrame, columns: Sequence[str])
 
 
 def save_standardizer(stats: DataFrame, path: str) -> None:
-    stats.coalesce(1).write.mode("overwrite").parquet(path)
+    stats.coalesce(1).write.mode("errorifexists").parquet(path)
 
 
 def load_standardizer(spark: SparkSession, path: str) -> DataFrame:

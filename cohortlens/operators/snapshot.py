@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.sources.versions import current_version, next_version
+
 CELL_KEY = (
     "object_level", "object_name", "gender", "education_level", "university",
     "specialty_section", "specialty", "year",
@@ -30,39 +32,10 @@ def latest_per_cell(df: DataFrame, key: Sequence[str] = CELL_KEY, version_col: s
     ])
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def _version_folders(spark: SparkSession, root: str) -> list[str]:
-    fs, hroot = _hadoop_fs(spark, root)
-    if not fs.exists(hroot):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hroot)
-                  if s.isDirectory() and s.getPath().getName().startswith("v")
-                  and s.getPath().getName()[1:].isdigit())
-
-
-def snapshot_versions(spark: SparkSession, root: str) -> list[str]:
-    """Committed versions under ``root`` (folders ``v000001``... holding a _SUCCESS file), oldest first."""
-    fs, hroot = _hadoop_fs(spark, root)
-    if not fs.exists(hroot):
-        return []
-    names = sorted(s.getPath().getName() for s in fs.listStatus(hroot) if s.isDirectory())
-    committed = []
-    for name in names:
-        if name.startswith("v") and name[1:].isdigit():
-            marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name}/_SUCCESS")
-            if fs.exists(marker):
-                committed.append(name)
-    return committed
-
-
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    versions = snapshot_versions(spark, root)
-    return spark.read.parquet(f"{root.rstrip('/')}/{versions[-1]}") if versions else None
+    """The current snapshot version, or None before the first merge."""
+    path = current_version(spark, root)
+    return spark.read.parquet(path) if path else None
 
 
 def upsert_snapshot(spark: SparkSession, root: str, release: DataFrame,
@@ -75,13 +48,9 @@ def upsert_snapshot(spark: SparkSession, root: str, release: DataFrame,
     yields the same rows. A row only replaces a cell when its ``version_col``
     is larger, so merging an older release never overwrites newer values.
     """
-    versions = snapshot_versions(spark, root)
-    current = spark.read.parquet(f"{root.rstrip('/')}/{versions[-1]}") if versions else None
+    current = read_snapshot(spark, root)
     merged_input = release if current is None else current.unionByName(release.select(*current.columns))
     merged = latest_per_cell(merged_input, key, version_col)
-    # Number past every folder, also one left uncommitted by a failed run.
-    folders = _version_folders(spark, root)
-    number = int(folders[-1][1:]) + 1 if folders else 1
-    target = f"{root.rstrip('/')}/v{number:06d}"
+    target = next_version(spark, root)
     merged.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

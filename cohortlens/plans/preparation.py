@@ -88,7 +88,7 @@ def trim_three_sigma(spark: SparkSession, root: str) -> DataFrame:
 
 def save_dictionaries(spark: SparkSession, dictionaries: DataFrame, path: str) -> DataFrame:
     """Write the label dictionaries to ``path`` and return the stored copy."""
-    dictionaries.write.mode("overwrite").parquet(path)
+    dictionaries.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 

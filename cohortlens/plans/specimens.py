@@ -67,7 +67,7 @@ def prepare_specimen_splits(spark: SparkSession, root: str, save_to: str | None
     n = rows.count()
     split = assign_splits(rows, "idx", split_sizes_two_way(n, TEST_SHARE), seed)
     path = save_to or new_run_dir(spark, "specimen_splits")
-    split.select("idx", "split", *FEATURES, "label").write.mode("overwrite").partitionBy("split").parquet(path)
+    split.select("idx", "split", *FEATURES, "label").write.mode("errorifexists").partitionBy("split").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select("idx", "split", *FEATURES, "label")
 
@@ -279,7 +279,7 @@ def model_save_reload(spark: SparkSession, root: str, save_to: str | None = None
     after = reloaded.predict(apply_standardizer(other_cases, reloaded_stats, FEATURES)).select(
         "file_name", "case_index", F.col("prediction").alias("after"))
     # The reloading session writes its predictions; this session joins them.
-    after.write.mode("overwrite").parquet(f"{folder}/reloaded_predictions")
+    after.write.mode("errorifexists").parquet(f"{folder}/reloaded_predictions")
     return before.join(spark.read.parquet(f"{folder}/reloaded_predictions"), ["file_name", "case_index"])
 
 

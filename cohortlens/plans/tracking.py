@@ -17,6 +17,7 @@ from cohortlens.functions.columns import parse_decimal, utc_day
 from cohortlens.operators.arrays import fit_position_stats, position_stats_table, scale_arrays
 from cohortlens.operators.metrics import regression_metrics
 from cohortlens.session import new_run_dir
+from cohortlens.sources.versions import exists
 from cohortlens.sources.tables import (
     CLASS_NAMES_TABLE,
     EXPERIMENTS_TABLE,
@@ -86,18 +87,11 @@ def record_model_metrics(spark: SparkSession, root: str, store: str | None = Non
     there when the store does not exist yet); returns the log after the job.
     """
     store = store or new_run_dir(spark, "metric_log")
-    if not _exists(spark, store):
+    if not exists(spark, store):
         read_table(spark, root, METRIC_LOG_TABLE).write.mode("errorifexists").parquet(store)
     return append_metrics(spark, store, baseline_regression_metrics(spark, root), at=at)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 # --------------------------------------------------------- training rows
 
 
@@ -118,7 +112,7 @@ def standardize_features(spark: SparkSession, root: str, save_to: str | None = N
     rows = read_table(spark, root, TRAINING_ROWS_TABLE)
     stats = fit_position_stats(rows.where(F.col("dataset_type") == "train"))
     path = save_to or new_run_dir(spark, "feature_scaling")
-    position_stats_table(stats).write.mode("overwrite").parquet(path)
+    position_stats_table(stats).write.mode("errorifexists").parquet(path)
     saved = spark.read.parquet(path).agg(F.map_from_entries(F.collect_list(
         F.struct(F.col("position"), F.struct("mean", "sd")))).alias("stats"))
     return scale_arrays(rows, saved).select("id", "dataset_type", "features", "target")
@@ -220,7 +214,7 @@ def validate_prediction_requests(spark: SparkSession, root: str, quarantine_to:
     """Count stored request rows per outcome; rejected rows go to a quarantine table."""
     classified = classify_requests(read_table(spark, root, REQUESTS_TABLE))
     path = quarantine_to or new_run_dir(spark, "request_quarantine")
-    classified.where(F.col("reason") != "ok").write.mode("overwrite").parquet(path)
+    classified.where(F.col("reason") != "ok").write.mode("errorifexists").parquet(path)
     return classified.groupBy("reason").agg(F.sum("copies").cast("long").alias("n_rows"))
 
 

@@ -64,7 +64,7 @@ def stage_writer(spark: SparkSession, folder: str):
     """
     def stage(df, name: str):
         path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return spark.read.parquet(path)
 
     return stage

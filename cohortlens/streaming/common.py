@@ -14,6 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StructField, StructType
 
+from cohortlens.sources.versions import latest_attempt, new_attempt, subfolders
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -57,16 +59,45 @@ def batch_path(folder: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch's rows to its own folder, replacing a replayed batch."""
-    df.write.mode("overwrite").parquet(batch_path(folder, batch_id))
+    """Write one micro-batch's rows to a new attempt folder of its batch.
+
+    A replayed batch writes another attempt; readers take the newest
+    committed attempt of each batch, so nothing is ever deleted and no row
+    is counted twice.
+    """
+    df.write.mode("errorifexists").parquet(new_attempt(batch_path(folder, batch_id)))
+
+
+def committed_batches(spark: SparkSession, folder: str) -> dict[int, str]:
+    """Batch id to the path of its newest committed attempt."""
+    out = {}
+    for name in subfolders(spark, folder):
+        if name.startswith("batch_id="):
+            path = latest_attempt(spark, f"{folder.rstrip('/')}/{name}")
+            if path:
+                out[int(name.split("=", 1)[1])] = path
+    return out
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """All committed batch folders (optionally only those before ``before``)."""
-    full = StructType([f for f in schema.fields if f.name != "batch_id"] + [StructField("batch_id", LongType())])
-    if not _is_dir(spark, folder):
-        return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(folder)
-    if before is not None:
-        df = df.where(df["batch_id"] < before)
-    return df
+    """Rows of every committed batch (optionally only batches before ``before``), with batch_id."""
+    from pyspark.sql import functions as F
+
+    base = StructType([f for f in schema.fields if f.name != "batch_id"])
+    frames = [spark.read.schema(base).parquet(path).withColumn("batch_id", F.lit(batch).cast("long"))
+              for batch, path in sorted(committed_batches(spark, folder).items())
+              if before is None or batch < before]
+    if not frames:
+        return spark.createDataFrame([], StructType(base.fields + [StructField("batch_id", LongType())]))
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def read_last_batch(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Rows of the newest committed batch (complete-mode results rewrite everything each batch)."""
+    batches = committed_batches(spark, folder)
+    if not batches:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(batches[max(batches)])

@@ -34,16 +34,21 @@ from cohortlens.sources.tables import (
     read_table,
     table_path,
 )
-from cohortlens.streaming.common import read_batches, run_to_end, stream_parquet, write_batch
+from cohortlens.streaming.common import read_batches, read_last_batch, run_to_end, stream_parquet, write_batch
 
 log = logging.getLogger(__name__)
 
 LATE_AFTER = "1 hour"
 
 
-def _overwrite(path: str):
+def _schema_of(stream: DataFrame) -> StructType:
+    return StructType([StructField(f.name, f.dataType, True) for f in stream.schema.fields])
+
+
+def _whole_result(folder: str):
+    """foreachBatch writer of a complete-mode result: each batch stores the full result."""
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(path)
+        write_batch(df, folder, batch_id)
     return on_batch
 
 
@@ -61,8 +66,8 @@ def hourly_prediction_stats(spark: SparkSession, root: str, source: str | None =
         F.count_if(F.col("_cid").isNull()).alias("n_unknown"))
     result = stats.select(F.col("w.start").alias("window_start"), "model_version", "n_predictions",
                           "avg_confidence", "n_unknown")
-    run_to_end(result, f"{folder}/checkpoint", _overwrite(f"{folder}/result"), output_mode="complete")
-    return spark.read.parquet(f"{folder}/result")
+    run_to_end(result, f"{folder}/checkpoint", _whole_result(f"{folder}/result"), output_mode="complete")
+    return read_last_batch(spark, f"{folder}/result", _schema_of(result))
 
 
 def metric_stream_rollup(spark: SparkSession, root: str, source: str | None = None,
@@ -75,8 +80,8 @@ def metric_stream_rollup(spark: SparkSession, root: str, source: str | None = No
     rollup = stream.groupBy(utc_day("timestamp").alias("day"), "metric_name").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.isnan("metric_value")).alias("n_nan"),
         F.avg(value).alias("mean_value"), F.min(value).alias("min_value"), F.max(value).alias("max_value"))
-    run_to_end(rollup, f"{folder}/checkpoint", _overwrite(f"{folder}/result"), output_mode="complete")
-    return spark.read.parquet(f"{folder}/result")
+    run_to_end(rollup, f"{folder}/checkpoint", _whole_result(f"{folder}/result"), output_mode="complete")
+    return read_last_batch(spark, f"{folder}/result", _schema_of(rollup))
 
 
 PARTIAL_SCHEMA = StructType([

@@ -22,13 +22,23 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
-from cohortlens.operators.classifiers import FEATURES, fit_model
+from cohortlens.operators.classifiers import FEATURES, fit_model, load_model
 from cohortlens.operators.scaling import apply_standardizer, fit_standardizer
 from cohortlens.plans.specimens import complete_rows, specimens_by_position
 from cohortlens.plans.tracking import DEFAULT_MODEL_VERSION, UNKNOWN_CLASS, request_problem
 from cohortlens.session import new_run_dir
+from cohortlens.sources.versions import exists
 from cohortlens.sources.tables import CLASS_NAMES_TABLE, REQUESTS_TABLE, read_table, table_path
 from cohortlens.streaming.common import read_batches, run_to_end, stream_parquet, write_batch
 
@@ -44,15 +54,17 @@ def serve_prediction_requests(spark: SparkSession, root: str, source: str | None
     path = source or table_path(root, REQUESTS_TABLE)
     schema = read_table(spark, root, REQUESTS_TABLE).schema
 
-    train = complete_rows(specimens_by_position(spark, root))
-    stats = fit_standardizer(train, FEATURES)
-    stats.write.mode("overwrite").parquet(f"{folder}/scaler")
+    # A restarted job keeps scoring with the model, scaler and names it started with.
+    if not exists(spark, f"{folder}/model/meta/_SUCCESS"):
+        train = complete_rows(specimens_by_position(spark, root))
+        fit_standardizer(train, FEATURES).write.mode("errorifexists").parquet(f"{folder}/scaler")
+        stats = spark.read.parquet(f"{folder}/scaler")
+        fit_model(model_name, apply_standardizer(train, stats, FEATURES)).save(f"{folder}/model")
+        read_table(spark, root, CLASS_NAMES_TABLE).select(
+            F.col("class_id").alias("_cid"), F.col("class_name").alias("_cname")
+        ).write.mode("errorifexists").parquet(f"{folder}/class_names")
     stats = spark.read.parquet(f"{folder}/scaler")
-    model = fit_model(model_name, apply_standardizer(train, stats, FEATURES))
-    model.save(f"{folder}/model")
-    names = read_table(spark, root, CLASS_NAMES_TABLE).select(
-        F.col("class_id").alias("_cid"), F.col("class_name").alias("_cname"))
-    names.write.mode("overwrite").parquet(f"{folder}/class_names")
+    model = load_model(spark, f"{folder}/model")
     names = spark.read.parquet(f"{folder}/class_names")
     stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
 
@@ -97,5 +109,12 @@ def serve_prediction_requests(spark: SparkSession, root: str, source: str | None
 
     stream = stream_parquet(spark, path, schema, max_files_per_trigger)
     run_to_end(stream, f"{folder}/checkpoint", on_batch)
-    return spark.read.parquet(f"{folder}/prediction_log").select(
+    log_schema = StructType([
+        StructField("request_id", LongType()), StructField("received_at", TimestampType()),
+        StructField("user_id", StringType()), StructField("model_version", StringType()),
+        StructField("prediction", IntegerType()), StructField("class_name", StringType()),
+        StructField("confidence", DoubleType()), StructField("input_features", ArrayType(DoubleType())),
+        StructField("timestamp", TimestampType()),
+    ])
+    return read_batches(spark, f"{folder}/prediction_log", log_schema).select(
         "request_id", "received_at", "user_id", "model_version", "prediction", "class_name", "confidence")
