@@ -143,3 +143,27 @@ def test_naive_bayes_matches_reference_sql(spark, small_dir, odd_dir, job, sql,
 
     root = small_dir if which == "small" else odd_dir
     assert_same_rows(job(spark, root).toPandas(), duck(root).execute(sql).df(), rel=1e-9, abs_tol=1e-9)
+
+
+def test_approx_knn_agrees_with_labels(spark, medium_dir):
+    rows = S.approx_knn_case_predictions(spark, medium_dir).collect()
+    exact = {(r.file_name, r.case_index): r.prediction for r in S.knn_case_predictions(spark, medium_dir).collect()}
+    assert {(r.file_name, r.case_index) for r in rows} == set(exact)
+    scored = [r for r in rows if r.prediction is not None]
+    assert len(scored) >= 0.9 * sum(1 for v in exact.values() if v is not None)
+    assert sum(r.prediction == r.label for r in scored) >= 0.85 * len(scored)
+
+
+def test_score_case_files_records_experiments(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    folder = str(tmp_path / "exp")
+    per_file = {r.file_name: (r.n_cases, r.accuracy) for r in
+                S.score_case_files(spark, small_dir, experiments_to=folder, at=dt.datetime(2026, 1, 2, 3, 4, 5)).collect()}
+    assert per_file and all(0.0 <= acc <= 1.0 and n > 0 for n, acc in per_file.values())
+    runs = spark.read.parquet(f"{folder}/experiment_runs").collect()
+    assert sorted(r.tests for r in runs) == sorted(per_file)
+    assert all(r.run_name.endswith("2026_01_02_03_04_05") and r.model == "logistic_regression" for r in runs)
+    assert all(abs(float(r.score) - per_file[r.tests][1]) < 1e-12 for r in runs)
+    status = {r.file_name: r.status for r in S.case_status(spark.read.parquet(f"{small_dir}/case_files.parquet")).collect()}
+    assert all(status[f] == "ok" for f in per_file)
