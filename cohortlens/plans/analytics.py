@@ -182,6 +182,27 @@ def salary_gender_gap(spark: SparkSession, root: str) -> DataFrame:
         gap.alias("gap"), (F.lit(100.0) * F.try_divide(gap, F.col("male"))).alias("gap_percent"))
 
 
+# -------------------------------------------------------- series coverage
+
+
+def series_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per series: first and last year with a salary, number of such years, and the gaps.
+
+    Rows with an unknown year (read as 0) are left out. ``missing_years``
+    lists, ascending, the years between first and last without a salary, so
+    series with holes can be checked before they are forecast. The distinct
+    (series, year) points are aggregated first, so each group holds at most
+    one entry per year.
+    """
+    raw = salaries(spark, root).where(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in SERIES)))
+    points = salary_facts(raw, SERIES).where(F.col("year") != 0).select(*SERIES, "year").distinct()
+    per_series = points.groupBy(*SERIES).agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"),
+        F.count(F.lit(1)).cast("int").alias("n_years"), F.collect_set("year").alias("_years"))
+    missing = F.array_sort(F.array_except(F.sequence("first_year", "last_year"), F.col("_years")))
+    return per_series.select(*SERIES, "first_year", "last_year", "n_years", missing.alias("missing_years"))
+
+
 # ------------------------------------------------------------ filter lists
 
 
@@ -393,3 +414,16 @@ SELECT object_name, year, female_salary, male_salary, male_salary - female_salar
        100.0 * (male_salary - female_salary) / nullif(male_salary, 0) AS gap_percent
 FROM w
 """
+
+SERIES_COVERAGE_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT object_name, specialty, university, year FROM ({SALARY_FACTS_SQL})
+  WHERE salary IS NOT NULL AND year <> 0
+    AND object_name IS NOT NULL AND specialty IS NOT NULL AND university IS NOT NULL),
+g AS (SELECT object_name, specialty, university, min(year) AS first_year, max(year) AS last_year,
+             CAST(count(*) AS INTEGER) AS n_years, list(year) AS years FROM p GROUP BY ALL)
+SELECT object_name, specialty, university, first_year, last_year, n_years,
+       list_sort(list_filter(range(first_year, last_year + 1), lambda y: NOT list_contains(years, y)))
+         AS missing_years
+FROM g
+"""

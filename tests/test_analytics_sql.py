@@ -25,13 +25,22 @@ CASES = [
     (A.top_specialties_matrix_all_regions, A.TOP_SPECIALTIES_MATRIX_ALL_REGIONS_SQL),
     (A.salary_forecast_all_series, A.SALARY_FORECAST_ALL_SERIES_SQL),
     (A.salary_gender_gap, A.SALARY_GENDER_GAP_SQL),
+    (A.series_coverage, A.SERIES_COVERAGE_SQL),
 ]
 
 
+def _as_tuples(df):
+    for c in df.columns:
+        if df[c].dtype == object:
+            df[c] = df[c].map(lambda v: tuple(int(x) for x in v) if hasattr(v, "__len__") and not isinstance(v, str)
+                              else v)
+    return df
+
+
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_matches_reference_sql(spark, small_dir, odd_dir, job, sql, which):
     root = small_dir if which == "small" else odd_dir
-    actual = job(spark, root).toPandas()
-    expected = duck(root).execute(sql).df()
+    actual = _as_tuples(job(spark, root).toPandas())
+    expected = _as_tuples(duck(root).execute(sql).df())
     assert_same_rows(actual, expected, rel=1e-9, abs_tol=1e-4)
