@@ -32,6 +32,29 @@ def latest_per_cell(df: DataFrame, key: Sequence[str] = CELL_KEY, version_col: s
     ])
 
 
+def first_and_latest(df: DataFrame, key: Sequence[str] = CELL_KEY, version_col: str = "loaded_at",
+                     value_col: str = "average_salary_norm_med") -> DataFrame:
+    """Per cell: the value in its first and in its latest release, and how many releases it has.
+
+    First and latest rows are ``min``/``max`` of ``struct(version_col,
+    other columns...)``, both partial aggregates; ties on the version are
+    broken by the row content, as in :func:`latest_per_cell`.
+    """
+    from cohortlens.functions.columns import null_if_nan
+
+    key = list(key)
+    rest = [c for c in df.columns if c not in key and c != version_col]
+    row = F.struct(F.col(version_col), *[F.col(c) for c in rest])
+    per_cell = df.groupBy(*key).agg(
+        F.min(row).alias("_first"), F.max(row).alias("_last"),
+        F.count_distinct(version_col).alias("n_versions"))
+    return per_cell.select(
+        *key, F.col(f"_first.{version_col}").alias("first_loaded_at"),
+        F.col(f"_last.{version_col}").alias("latest_loaded_at"),
+        null_if_nan(F.col(f"_first.{value_col}")).alias("first_salary"),
+        null_if_nan(F.col(f"_last.{value_col}")).alias("latest_salary"), "n_versions")
+
+
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
     """The current snapshot version, or None before the first merge."""
     path = current_version(spark, root)

@@ -19,6 +19,7 @@ CASES = [
     (I.read_case_files, I.READ_CASE_FILES_SQL),
     (I.validate_case_files, I.VALIDATE_CASE_FILES_SQL),
     (I.latest_salary_snapshot, I.LATEST_SALARY_SNAPSHOT_SQL),
+    (I.late_release_corrections, I.LATE_RELEASE_CORRECTIONS_SQL),
 ]
 
 
