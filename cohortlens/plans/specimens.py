@@ -328,7 +328,7 @@ def score_requests_gnb(spark: SparkSession, root: str) -> DataFrame:
 
 # ------------------------------------------------------------ reference SQL
 
-_NB_MODEL_SQL = """
+_SPECIMEN_STATS_SQL = """
 t AS (SELECT sepal_length AS f0, sepal_width AS f1, petal_length AS f2, petal_width AS f3, species AS label
       FROM specimens WHERE sepal_length IS NOT NULL AND sepal_width IS NOT NULL AND petal_length IS NOT NULL
                        AND petal_width IS NOT NULL AND species IS NOT NULL),
@@ -336,7 +336,10 @@ st AS (SELECT avg(f0) AS m0, avg(f1) AS m1, avg(f2) AS m2, avg(f3) AS m3,
               CASE WHEN stddev_pop(f0) = 0 THEN 1 ELSE stddev_pop(f0) END AS s0,
               CASE WHEN stddev_pop(f1) = 0 THEN 1 ELSE stddev_pop(f1) END AS s1,
               CASE WHEN stddev_pop(f2) = 0 THEN 1 ELSE stddev_pop(f2) END AS s2,
-              CASE WHEN stddev_pop(f3) = 0 THEN 1 ELSE stddev_pop(f3) END AS s3 FROM t),
+              CASE WHEN stddev_pop(f3) = 0 THEN 1 ELSE stddev_pop(f3) END AS s3 FROM t)
+"""
+
+_NB_MODEL_SQL = _SPECIMEN_STATS_SQL + """,
 ts AS (SELECT label, (f0 - m0) / s0 AS f0, (f1 - m1) / s1 AS f1, (f2 - m2) / s2 AS f2, (f3 - m3) / s3 AS f3
        FROM t, st),
 eps AS (SELECT 1e-9 * greatest(var_pop(f0), var_pop(f1), var_pop(f2), var_pop(f3)) AS e, count(*) AS total FROM ts),
@@ -386,3 +389,37 @@ SELECT request_id, arrived_at, cls AS label, class_id AS prediction, COALESCE(cl
        exp(score - best) / z AS confidence
 FROM norm LEFT JOIN class_names ON cls = class_name WHERE rn = 1
 """
+
+_KNN_SQL = f"""
+WITH {_SPECIMEN_STATS_SQL},
+ts_keyed AS (
+  SELECT idx, species AS label, (sepal_length - m0) / s0 AS f0, (sepal_width - m1) / s1 AS f1,
+         (petal_length - m2) / s2 AS f2, (petal_width - m3) / s3 AS f3
+  FROM specimens, st
+  WHERE sepal_length IS NOT NULL AND sepal_width IS NOT NULL AND petal_length IS NOT NULL
+    AND petal_width IS NOT NULL AND species IS NOT NULL),
+cases AS (
+  SELECT c.file_name, c.case_index, c.label, (c.f0 - m0) / s0 AS q0, (c.f1 - m1) / s1 AS q1,
+         (c.f2 - m2) / s2 AS q2, (c.f3 - m3) / s3 AS q3
+  FROM ({READ_CASE_FILES_SQL}) c, st),
+d AS (
+  SELECT file_name, case_index, idx, t.label AS nl,
+         (t.f0 - q0) * (t.f0 - q0) + (t.f1 - q1) * (t.f1 - q1) + (t.f2 - q2) * (t.f2 - q2)
+           + (t.f3 - q3) * (t.f3 - q3) AS d2
+  FROM cases, ts_keyed t WHERE q0 IS NOT NULL AND q1 IS NOT NULL AND q2 IS NOT NULL AND q3 IS NOT NULL),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, case_index ORDER BY d2, idx) AS rn
+                       FROM d) WHERE rn <= 5),
+votes AS (SELECT file_name, case_index, nl, count(*) AS v FROM top GROUP BY ALL),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_name, case_index ORDER BY v DESC, nl) AS rn
+                        FROM votes) WHERE rn = 1)
+SELECT c.file_name, c.case_index, c.label, b.nl AS prediction
+FROM cases c LEFT JOIN best b USING (file_name, case_index)
+"""
+
+KNN_CASE_PREDICTIONS_SQL = _KNN_SQL
+
+CASE_ACCURACY_SQL = f"""
+SELECT file_name, count(*) AS n_cases, count_if(prediction = label) AS n_correct,
+       count_if(prediction = label) / count(*) AS accuracy
+FROM ({_KNN_SQL}) WHERE prediction IS NOT NULL GROUP BY file_name
+"""

@@ -136,9 +136,11 @@ def test_score_requests_names_classes(spark, small_dir):
 @pytest.mark.parametrize("job,sql", [
     (S.gaussian_nb_case_predictions, S.GAUSSIAN_NB_CASE_PREDICTIONS_SQL),
     (S.score_requests_gnb, S.SCORE_REQUESTS_GNB_SQL),
-], ids=["gaussian_nb_case_predictions", "score_requests_gnb"])
+    (S.knn_case_predictions, S.KNN_CASE_PREDICTIONS_SQL),
+    (S.case_accuracy, S.CASE_ACCURACY_SQL),
+], ids=["gaussian_nb_case_predictions", "score_requests_gnb", "knn_case_predictions", "case_accuracy"])
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_naive_bayes_matches_reference_sql(spark, small_dir, odd_dir, job, sql, which):
+def test_matches_reference_sql(spark, small_dir, odd_dir, job, sql, which):
     from tests.compare import assert_same_rows, duck
 
     root = small_dir if which == "small" else odd_dir
