@@ -20,6 +20,7 @@ CASES = [
     (I.validate_case_files, I.VALIDATE_CASE_FILES_SQL),
     (I.latest_salary_snapshot, I.LATEST_SALARY_SNAPSHOT_SQL),
     (I.late_release_corrections, I.LATE_RELEASE_CORRECTIONS_SQL),
+    (I.release_revision_rates, I.RELEASE_REVISION_RATES_SQL),
 ]
 
 
