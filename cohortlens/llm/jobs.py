@@ -7,8 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.llm.decontamination import find_benchmark_words
+from cohortlens.llm.hidden_markov import score_texts
+from cohortlens.llm.language import identify_languages
+from cohortlens.llm.licenses import find_licenses
 from cohortlens.llm.mixing import measure_mix
 from cohortlens.llm.quality import judge_quality
+from cohortlens.llm.repeats import measure_repeats
 from cohortlens.llm.simhash import group_near_duplicates
 from cohortlens.llm.token_files import measure_token_files, write_token_files
 from cohortlens.session import new_run_dir
@@ -52,3 +56,23 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None) -> Data
 def token_files(spark: SparkSession, root: str) -> DataFrame:
     """All documents as token ids: where each starts, its length and checksum."""
     return encode_documents(read_table(spark, root, "documents"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices found in the documents."""
+    return find_licenses(read_table(spark, root, "documents")).drop("text_hash")
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Probability of each document under a hidden Markov language model."""
+    return score_texts(read_table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted language of each document."""
+    return identify_languages(read_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each document that lie in passages which occur elsewhere too."""
+    return measure_repeats(read_table(spark, root, "documents"))
