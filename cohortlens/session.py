@@ -34,9 +34,9 @@ def build_session(master: str = "local[*]", app_name: str = "cohortlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none, a folder under the SQL warehouse is
-    registered as the checkpoint folder, so that on a cluster everything lands
-    on the same shared storage as the tables.
+    When a session on one machine names none, a folder under the SQL warehouse
+    is registered as the checkpoint folder. A cluster has to name one: a local
+    default would leave every machine with its own files.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -44,6 +44,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all machines of the cluster share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
@@ -62,9 +64,9 @@ def stage_writer(spark: SparkSession, folder: str):
     stored copy lives on the shared checkpoint storage, so it survives lost
     executors.
     """
-    def stage(df, name: str):
+    def stage(df, name: str, **options):
         path = f"{folder.rstrip('/')}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").options(**options).parquet(path)
         return spark.read.parquet(path)
 
     return stage
