@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlens.functions.columns import null_if_nan, utc_year
 from cohortlens.sources.versions import current_version, next_version
 
 CELL_KEY = (
@@ -36,23 +37,22 @@ def first_and_latest(df: DataFrame, key: Sequence[str] = CELL_KEY, version_col:
                      value_col: str = "average_salary_norm_med") -> DataFrame:
     """Per cell: the value in its first and in its latest release, and how many releases it has.
 
-    First and latest rows are ``min``/``max`` of ``struct(version_col,
-    other columns...)``, both partial aggregates; ties on the version are
-    broken by the row content, as in :func:`latest_per_cell`.
+    A release is the UTC year of ``version_col``. A cell's value in a release
+    is that of its last row there, ties broken by the row content, as in
+    :func:`latest_per_cell`. Rows with a NULL key part are left out: they do
+    not tell which cell they belong to.
     """
-    from cohortlens.functions.columns import null_if_nan
-
     key = list(key)
     rest = [c for c in df.columns if c not in key and c != version_col]
-    row = F.struct(F.col(version_col), *[F.col(c) for c in rest])
-    per_cell = df.groupBy(*key).agg(
-        F.min(row).alias("_first"), F.max(row).alias("_last"),
-        F.count_distinct(version_col).alias("n_versions"))
+    last_row = F.max(F.struct(F.col(version_col), *[F.col(c) for c in rest]))
+    known = df.where(F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in key)))
+    per_release = known.groupBy(*key, utc_year(version_col).alias("release")).agg(last_row.alias("_row"))
+    value = F.struct("release", null_if_nan(F.col(f"_row.{value_col}")).alias("v"))
+    per_cell = per_release.groupBy(*key).agg(
+        F.min(value).alias("_first"), F.max(value).alias("_last"), F.count("*").alias("n_releases"))
     return per_cell.select(
-        *key, F.col(f"_first.{version_col}").alias("first_loaded_at"),
-        F.col(f"_last.{version_col}").alias("latest_loaded_at"),
-        null_if_nan(F.col(f"_first.{value_col}")).alias("first_salary"),
-        null_if_nan(F.col(f"_last.{value_col}")).alias("latest_salary"), "n_versions")
+        *key, F.col("_first.release").alias("first_release"), F.col("_last.release").alias("latest_release"),
+        F.col("_first.v").alias("first_salary"), F.col("_last.v").alias("latest_salary"), "n_releases")
 
 
 def read_snapshot(spark: SparkSession, root: str) -> DataFrame | None:

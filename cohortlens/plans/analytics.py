@@ -14,9 +14,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlens.functions.columns import null_if_nan
 from cohortlens.operators import catalog
 from cohortlens.operators.forecast import forecast_rows, forecast_summaries, series_points
 from cohortlens.operators.matrix import PANEL_YEARS, pair_label, year_matrix
@@ -203,6 +204,23 @@ def series_coverage(spark: SparkSession, root: str) -> DataFrame:
     return per_series.select(*SERIES, "first_year", "last_year", "n_years", missing.alias("missing_years"))
 
 
+def university_salary_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Universities ranked by the least-squares yearly growth of their mean salary.
+
+    A point is the mean of all rows of a university and year; years weigh the
+    same. Rows without a university, year or salary are left out, and so are
+    universities with a single point. The ranking sorts one row per university.
+    """
+    salary, year = null_if_nan("average_salary_norm_med"), null_if_nan("year")
+    rows = salaries(spark, root).select("university", year.cast("int").alias("year"), salary.alias("salary")).dropna()
+    points = rows.groupBy("university", "year").agg(F.avg("salary").alias("salary"))
+    trends = points.groupBy("university").agg(
+        F.count(F.lit(1)).cast("int").alias("n_years"), F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"), F.regr_slope("salary", "year").alias("yearly_growth")).where("n_years >= 2")
+    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.desc("yearly_growth"), "university"))
+    return trends.withColumn("trend_rank", rank)
+
+
 # ------------------------------------------------------------ filter lists
 
 
@@ -427,3 +445,16 @@ SELECT object_name, specialty, university, first_year, last_year, n_years,
          AS missing_years
 FROM g
 """
+
+UNIVERSITY_SALARY_TREND_SQL = """
+WITH p AS (
+  SELECT university, CAST(trunc(year) AS INTEGER) AS year, avg(average_salary_norm_med) AS salary
+  FROM graduate_salaries
+  WHERE university IS NOT NULL AND CAST(year AS VARCHAR) <> 'nan' AND CAST(average_salary_norm_med AS VARCHAR) <> 'nan'
+  GROUP BY 1, 2),
+t AS (
+  SELECT university, CAST(count(*) AS INTEGER) AS n_years, min(year) AS first_year, max(year) AS last_year,
+         regr_slope(salary, year) AS yearly_growth
+  FROM p GROUP BY 1 HAVING count(*) >= 2)
+SELECT *, CAST(row_number() OVER (ORDER BY yearly_growth DESC, university) AS INTEGER) AS trend_rank FROM t
+"""

@@ -110,12 +110,41 @@ def clean_salary_table(spark: SparkSession, root: str, work_dir: str | None = No
     return clean
 
 
+def unify_name_spellings(spark: SparkSession, root: str, save_to: str | None = None) -> DataFrame:
+    """One spelling for every region, university and specialty name.
+
+    Names that differ only in case and white space are the same. Each gets the
+    tidied spelling that most rows have, of equally frequent ones the last in
+    code-point order. The salary table with unified names is written to
+    ``save_to`` (a new run folder by default); the result lists every stored value.
+    """
+    folder = save_to or new_run_dir(spark, "unified_names")
+    table = salaries(spark, root)
+    names = ("object_name", "university", "specialty")
+    stored = table.select(F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
+                                              for c in names])).alias("n")).select("n.*").dropna()
+    counts = stored.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows")).withColumn(
+        "clean", F.regexp_replace(F.regexp_replace("value", r"(?U)^\s+|\s+$", ""), r"(?U)\s+", " ")).withColumn(
+        "name", F.lower("clean"))
+    forms = counts.groupBy("column_name", "name", "clean").agg(F.sum("n_rows").alias("n"))
+    best = forms.groupBy("column_name", "name").agg(F.max(F.struct("n", "clean")).alias("best"))
+    spellings = stage_writer(spark, folder)(counts.join(best, ["column_name", "name"]).select(
+        "column_name", "value", F.col("best.clean").alias("unified"), "n_rows"), "spellings")
+    unified = table
+    for c in names:
+        own = spellings.where(F.col("column_name") == c).select(F.col("value").alias(c), F.col("unified").alias("_unified"))
+        unified = unified.join(own, c, "left").withColumn(c, F.col("_unified")).select(*table.columns)
+    unified.write.mode("errorifexists").parquet(f"{folder}/graduate_salaries")
+    return spellings
+
+
 def select_feature_columns(spark: SparkSession, root: str, target: str = SALARY) -> DataFrame:
     """Model features of the cleaned table: position and name, in table order.
 
-    Only the schema of the (lazy) cleaned table is needed, so nothing runs.
+    Only the schema of the cleaned table is needed, so an empty table is cleaned.
     """
-    clean, _ = cleaning.clean_salary_table(salaries(spark, root), SALARY)
+    empty = spark.createDataFrame([], salaries(spark, root).schema)
+    clean, _ = cleaning.clean_salary_table(empty, SALARY)
     features = cleaning.numeric_features(clean, target)
     return spark.createDataFrame(list(enumerate(features)), "position int, column_name string")
 

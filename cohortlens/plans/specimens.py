@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.classifiers import FEATURES, MODEL_NAMES, fit_model, load_model
-from cohortlens.operators.knn import predict_nearest
+from cohortlens.operators.knn import predict_in_cell, predict_nearest
 from cohortlens.operators.naive_bayes import fit_gaussian_nb, predict_gaussian_nb
 from cohortlens.operators.scaling import apply_standardizer, fit_standardizer, load_standardizer, save_standardizer
 from cohortlens.operators.splits import assign_splits, split_sizes_two_way
 from cohortlens.plans.ingest import READ_CASE_FILES_SQL
 from cohortlens.plans.tracking import UNKNOWN_CLASS, request_problem
-from cohortlens.session import new_run_dir
+from cohortlens.session import new_run_dir, stage_writer
 from cohortlens.sources.case_files import case_status, read_cases
 from cohortlens.sources.tables import (
     CASE_FILES_TABLE,
@@ -30,6 +30,7 @@ from cohortlens.sources.tables import (
     REQUESTS_TABLE,
     SPECIMENS_TABLE,
     read_table,
+    table_path,
 )
 
 log = logging.getLogger(__name__)
@@ -124,7 +125,7 @@ def holdout_accuracy(spark: SparkSession, root: str, model: str = DEFAULT_MODEL,
     test = complete_rows(spark.read.parquet(f"{folder}/splits")).where(F.col("split") == "test")
     scored = loaded.predict(apply_standardizer(test.select("idx", *FEATURES, "label"), stats, FEATURES))
     return scored.agg(F.lit(model).alias("model"), F.count(F.lit(1)).alias("n_test"),
-                      F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+                      (F.count_if(F.col("prediction") == F.col("label")) / F.count(F.lit(1))).alias("accuracy"))
 
 
 # ------------------------------------------------------------ case files
@@ -174,40 +175,24 @@ def decision_tree_specimens(spark: SparkSession, root: str) -> DataFrame:
 def knn_case_predictions(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """Exact k-nearest-neighbour vote for every case (NULL for cases with a NULL feature)."""
     train, stats = _all_rows_scaled(spark, root)
-    scaled = apply_standardizer(cases(spark, root), stats, FEATURES)
+    # Labels are joined back on the scaled features, so these are computed once and stored.
+    stage = stage_writer(spark, new_run_dir(spark, "knn"))
+    train = stage(train, "train")
+    scaled = stage(apply_standardizer(cases(spark, root), stats, FEATURES), "cases")
     return predict_nearest(train, scaled, FEATURES, key="idx", label="label", k=k).select(
         "file_name", "case_index", "label", "prediction")
 
 
-def approx_knn_case_predictions(spark: SparkSession, root: str, k: int = 5, bucket_length: float = 1.0,
-                                num_tables: int = 4) -> DataFrame:
-    """k-nearest-neighbour vote from an approximate search with random-projection LSH.
+def approx_knn_case_predictions(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    """k-nearest-neighbour vote among the specimens of the case's grid cell.
 
-    Candidate pairs come from MLlib's ``approxSimilarityJoin`` within
-    ``bucket_length``; each case takes the k closest candidates (ties to
-    the smaller idx). Cases without any candidate get NULL.
+    Every case with all features gets ``k`` neighbours, or all specimens if
+    there are fewer; the others get NULL.
     """
-    from pyspark.ml.feature import BucketedRandomProjectionLSH, VectorAssembler
-    from pyspark.sql import Window
-
     train, stats = _all_rows_scaled(spark, root)
-    scaled = apply_standardizer(cases(spark, root), stats, FEATURES)
-    assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="vec")
-    left = assembler.transform(train.select("idx", "label", *FEATURES))
-    complete = scaled.where(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in FEATURES)))
-    right = assembler.transform(complete.select("file_name", "case_index", *FEATURES))
-    lsh = BucketedRandomProjectionLSH(inputCol="vec", outputCol="hashes", bucketLength=bucket_length,
-                                      numHashTables=num_tables, seed=7).fit(left)
-    pairs = lsh.approxSimilarityJoin(left, right, bucket_length, distCol="dist").select(
-        F.col("datasetB.file_name").alias("file_name"), F.col("datasetB.case_index").alias("case_index"),
-        F.col("datasetA.idx").alias("idx"), F.col("datasetA.label").alias("nlabel"), "dist")
-    rank = Window.partitionBy("file_name", "case_index").orderBy("dist", "idx")
-    top = pairs.withColumn("_rn", F.row_number().over(rank)).where(F.col("_rn") <= k)
-    votes = top.groupBy("file_name", "case_index", "nlabel").agg(F.count(F.lit(1)).alias("v"))
-    best = votes.groupBy("file_name", "case_index").agg(
-        F.min(F.struct((-F.col("v")).alias("v"), F.col("nlabel").alias("l"))).alias("b"))
-    return scaled.join(best.select("file_name", "case_index", F.col("b.l").alias("prediction")),
-                       ["file_name", "case_index"], "left").select(
+    stage = stage_writer(spark, new_run_dir(spark, "approx_knn"))
+    scaled = stage(apply_standardizer(cases(spark, root), stats, FEATURES), "cases")
+    return predict_in_cell(stage(train, "train"), scaled, FEATURES, key="idx", label="label", k=k).select(
         "file_name", "case_index", "label", "prediction")
 
 
@@ -246,7 +231,7 @@ def score_case_files(spark: SparkSession, root: str, model_name: str = DEFAULT_M
     scored = predicted.where(F.col("prediction").isNotNull())
     per_file = scored.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("n_cases"),
-        F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
+        (F.count_if(F.col("prediction") == F.col("label")) / F.count(F.lit(1))).alias("accuracy"))
     params = load_model(spark, f"{model_dir}/model").params
     stamp = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()
     base = F.regexp_replace(F.regexp_extract("file_name", r"([^/]*)$", 1), r"\.json$", "")
@@ -255,7 +240,9 @@ def score_case_files(spark: SparkSession, root: str, model_name: str = DEFAULT_M
         stamp.alias("created_at"), F.lit(model_name).alias("model"),
         F.create_map(*[x for k, v in params.items() for x in (F.lit(k), F.lit(str(v)))]).alias("params"),
         F.col("file_name").alias("tests"), F.col("accuracy").cast("string").alias("score"),
-        F.lit(f"{folder}/splits/test").alias("x_test_path"), F.col("file_name").alias("y_test_path"),
+        # Features and labels of a case file lie in one row of this table, found by the file name in "tests".
+        F.lit(table_path(root, CASE_FILES_TABLE)).alias("x_test_path"),
+        F.lit(table_path(root, CASE_FILES_TABLE)).alias("y_test_path"),
         F.lit(f"{model_dir}/model").alias("model_path"))
     records.write.mode("append").parquet(f"{folder}/experiment_runs")
     return per_file

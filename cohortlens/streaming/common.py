@@ -43,11 +43,19 @@ def stream_parquet(spark: SparkSession, path: str, schema: StructType,
 def run_to_end(stream: DataFrame, checkpoint: str, on_batch: Callable | None = None,
                output_mode: str = "append", name: str | None = None) -> None:
     """Process everything available now, then stop (``availableNow`` trigger)."""
+    def stored_batch(batch: DataFrame, batch_id: int) -> None:
+        # A job writes several outputs from a batch; read the source for the first one only.
+        batch.persist()
+        try:
+            on_batch(batch, batch_id)
+        finally:
+            batch.unpersist()
+
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
     if on_batch is not None:
-        writer = writer.foreachBatch(on_batch)
+        writer = writer.foreachBatch(stored_batch)
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -80,19 +88,19 @@ def committed_batches(spark: SparkSession, folder: str) -> dict[int, str]:
 
 
 def read_batches(spark: SparkSession, folder: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """Rows of every committed batch (optionally only batches before ``before``), with batch_id."""
+    """Rows of every committed batch (optionally only batches before ``before``), with batch_id.
+
+    All batches are read by one scan, which takes the batch id from the file's path.
+    """
     from pyspark.sql import functions as F
 
     base = StructType([f for f in schema.fields if f.name != "batch_id"])
-    frames = [spark.read.schema(base).parquet(path).withColumn("batch_id", F.lit(batch).cast("long"))
-              for batch, path in sorted(committed_batches(spark, folder).items())
-              if before is None or batch < before]
-    if not frames:
+    paths = [path for batch, path in sorted(committed_batches(spark, folder).items())
+             if before is None or batch < before]
+    if not paths:
         return spark.createDataFrame([], StructType(base.fields + [StructField("batch_id", LongType())]))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    batch_id = F.regexp_extract(F.col("_metadata.file_path"), "batch_id=([0-9]+)/attempt=[^/]*/[^/]*$", 1).cast("long")
+    return spark.read.schema(base).parquet(*paths).select("*", batch_id.alias("batch_id"))
 
 
 def read_last_batch(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

@@ -1,18 +1,19 @@
 """Loading newly arriving release files into the salary table as a stream.
 
 The stream carries the raw lines of release files (``file_name``,
-``line_no``, ``line``) with a fixed schema; a release file arrives whole,
-header included. Each micro-batch:
+``line_no``, ``line``) with a fixed schema. The lines of a file may arrive in
+any order and over several micro-batches. Each micro-batch:
 
-1. leaves out files already recorded in the ledger by earlier batches, so a
-   file that shows up again is not loaded twice;
-2. parses the lines exactly as the batch reader does (header per file,
+1. takes the new lines together with those held back so far, and leaves out
+   lines that earlier batches have loaded or quarantined;
+2. holds back lines of files whose header has not arrived;
+3. parses the others exactly as the batch reader does (header per file,
    quoting, missing-value tokens, decimals) into the fixed salary schema;
-3. appends the rows, the quarantined lines (with reasons) and the ledger
-   entries of its files, each to a folder of its own batch id.
+4. appends the rows, the quarantined lines (with reasons), the headers and
+   the held lines, each to a folder of its own batch id.
 
 A restart replays at most the batch that was running; its folders are
-rewritten, so every file's lines appear once.
+rewritten, so every line appears once.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ log = logging.getLogger(__name__)
 LINES_SCHEMA = StructType([
     StructField("file_name", StringType()), StructField("line_no", LongType()), StructField("line", StringType()),
 ])
-LEDGER_SCHEMA = StructType([StructField("file_name", StringType()), StructField("n_lines", LongType())])
+LINE_KEY = ["file_name", "line_no"]
+KEY_SCHEMA = StructType(LINES_SCHEMA.fields[:2])
 
 
 def ingest_salary_releases(spark: SparkSession, root: str, source: str | None = None,
@@ -43,13 +45,24 @@ def ingest_salary_releases(spark: SparkSession, root: str, source: str | None =
     path = source or table_path(root, SALARY_LINES_TABLE)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        done = read_batches(spark, f"{folder}/ledger", LEDGER_SCHEMA, before=batch_id).select("file_name")
-        fresh = batch.join(done, "file_name", "left_anti")
-        parsed, quarantined = parse_release_lines(fresh)
+        def earlier(name: str, schema: StructType) -> DataFrame:
+            return read_batches(spark, f"{folder}/{name}", schema, before=batch_id)
+
+        held = earlier("held_lines", LINES_SCHEMA)
+        held = held.where(F.col("batch_id") == batch_id - 1).drop("batch_id")
+        headers = earlier("headers", LINES_SCHEMA).drop("batch_id")
+        done = earlier("salary_table", KEY_SCHEMA).unionByName(earlier("quarantine", KEY_SCHEMA)).select(*LINE_KEY)
+        lines = batch.select(*LINES_SCHEMA.names).unionByName(held).dropDuplicates(LINE_KEY)
+        is_header = F.col("line_no") == 1
+        new_headers = lines.where(is_header).join(headers, LINE_KEY, "left_anti")
+        headers = headers.unionByName(new_headers)
+        body = lines.where(~is_header).join(done, LINE_KEY, "left_anti")
+        ready = body.join(headers.select("file_name"), "file_name", "left_semi")
+        parsed, quarantined = parse_release_lines(ready.select(*LINES_SCHEMA.names).unionByName(headers))
         write_batch(parsed, f"{folder}/salary_table", batch_id)
         write_batch(quarantined, f"{folder}/quarantine", batch_id)
-        write_batch(fresh.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines")),
-                    f"{folder}/ledger", batch_id)
+        write_batch(new_headers, f"{folder}/headers", batch_id)
+        write_batch(body.join(headers.select("file_name"), "file_name", "left_anti"), f"{folder}/held_lines", batch_id)
 
     stream = stream_parquet(spark, path, LINES_SCHEMA, max_files_per_trigger)
     run_to_end(stream, f"{folder}/checkpoint", on_batch)

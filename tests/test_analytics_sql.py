@@ -26,6 +26,7 @@ CASES = [
     (A.salary_forecast_all_series, A.SALARY_FORECAST_ALL_SERIES_SQL),
     (A.salary_gender_gap, A.SALARY_GENDER_GAP_SQL),
     (A.series_coverage, A.SERIES_COVERAGE_SQL),
+    (A.university_salary_trend, A.UNIVERSITY_SALARY_TREND_SQL),
 ]
 
 

@@ -176,3 +176,21 @@ def test_older_release_never_replaces_newer(spark, tmp_path):
     got = sorted((r.object_level or "", r.average_salary_norm_med) for r in after.collect())
     assert got == [("", 5.0), ("s", 2.0)]
     assert after.where(F.col("object_level").isNull()).count() == 1
+
+
+def test_revisions_compare_releases_not_loads(spark, tmp_path):
+    import datetime as dt
+
+    from cohortlens.operators.snapshot import CELL_KEY, first_and_latest
+
+    def row(name, at, salary):
+        return (*[name] * 7, 2020.0, dt.datetime.fromisoformat(at), salary)
+
+    # "same" changes within one release only; "later" changes in the next one; a missing key part names no cell.
+    rows = [row("same", "2021-03-01", 1.0), row("same", "2021-03-02", 2.0), row("later", "2021-03-01", 1.0),
+            row("later", "2021-03-02", 3.0), row("later", "2022-03-01", 5.0), row(None, "2021-03-01", 1.0)]
+    schema = ", ".join([f"{c} string" for c in CELL_KEY[:7]] + ["year double", "loaded_at timestamp",
+                                                                 "average_salary_norm_med double"])
+    got = {r.university: (r.first_release, r.latest_release, r.first_salary, r.latest_salary, r.n_releases)
+           for r in first_and_latest(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {"same": (2021, 2021, 2.0, 2.0, 1), "later": (2021, 2022, 3.0, 5.0, 2)}

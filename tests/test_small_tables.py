@@ -172,3 +172,19 @@ def test_flat_falling_and_zero_series(spark, tmp_path):
     # Negative forecasts are not clamped, so the fixed-factor bounds swap order.
     assert all(r.salary < 0 and r.confidence_lower > r.confidence_upper for r in fall)
     assert min(r.salary for r in fall) == pytest.approx(-260.0)
+
+
+def test_unified_names_are_stable(spark, odd_dir, tmp_path):
+    from cohortlens.plans import preparation as P
+
+    first = P.unify_name_spellings(spark, odd_dir, str(tmp_path / "once")).collect()
+    groups = {}
+    for r in first:
+        groups.setdefault((r.column_name, " ".join(r.value.split()).lower()), set()).add(r.unified)
+    assert all(len(v) == 1 for v in groups.values())
+    import os
+
+    os.rename(tmp_path / "once" / "graduate_salaries", tmp_path / "graduate_salaries.parquet")
+    again = P.unify_name_spellings(spark, str(tmp_path), str(tmp_path / "twice")).collect()
+    assert all(r.value == r.unified for r in again)
+    assert sum(r.n_rows for r in again) == sum(r.n_rows for r in first)

@@ -147,13 +147,32 @@ def test_matches_reference_sql(spark, small_dir, odd_dir, job, sql, which):
     assert_same_rows(job(spark, root).toPandas(), duck(root).execute(sql).df(), rel=1e-9, abs_tol=1e-9)
 
 
-def test_approx_knn_agrees_with_labels(spark, medium_dir):
+def test_approx_knn_answers_every_case(spark, medium_dir):
     rows = S.approx_knn_case_predictions(spark, medium_dir).collect()
     exact = {(r.file_name, r.case_index): r.prediction for r in S.knn_case_predictions(spark, medium_dir).collect()}
-    assert {(r.file_name, r.case_index) for r in rows} == set(exact)
-    scored = [r for r in rows if r.prediction is not None]
-    assert len(scored) >= 0.9 * sum(1 for v in exact.values() if v is not None)
-    assert sum(r.prediction == r.label for r in scored) >= 0.85 * len(scored)
+    assert {(r.file_name, r.case_index): r.prediction is None for r in rows} == {k: v is None for k, v in exact.items()}
+    scored = [r for r in rows if r.prediction is not None and r.label is not None]
+    assert sum(r.prediction == r.label for r in scored) >= 0.9 * len(scored)
+
+
+@pytest.mark.parametrize("job", [S.logistic_regression_specimens, S.decision_tree_specimens,
+                                 S.forest_classifier_specimens, S.linear_svm_specimens], ids=lambda j: j.__name__)
+def test_classifiers_match_most_labels(spark, small_dir, job):
+    rows = [r for r in job(spark, small_dir).collect() if r.prediction is not None and r.label is not None]
+    assert rows and sum(r.prediction == r.label for r in rows) > 0.9 * len(rows)
+
+
+def test_case_files_accept_only_one_object_with_two_arrays(spark):
+    # Bodies made up for this test.
+    bodies = {"a.json": '{"X": [{"0": 1, "1": 2, "2": 3, "3": 4}], "y": [{"0": "Floria minor"}]}',
+              "b.json": '{"X": [], "y": []} and more', "c.json": '{"X": [], "y": []}, {"X": [], "y": []}',
+              "d.json": '{"X": [1, 2], "y": ["p", "q"]}', "e.json": '{"X": [1]}', "f.py": "x = 1"}
+    table = spark.createDataFrame(list(bodies.items()), "file_name string, body string")
+    status = {r.file_name: (r.status, r.n_cases) for r in S.case_status(table).collect()}
+    assert status == {"a.json": ("ok", 1), "b.json": ("malformed", 0), "c.json": ("malformed", 0), "d.json": ("ok", 2),
+                      "e.json": ("malformed", 0), "f.py": ("not_json", 0)}
+    case = S.read_cases(table).where("file_name = 'a.json'").first()
+    assert (case.f0, case.f3, case.label) == (1.0, 4.0, "Floria minor")
 
 
 def test_score_case_files_records_experiments(spark, small_dir, tmp_path):

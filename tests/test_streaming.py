@@ -93,3 +93,20 @@ def test_ingest_skips_files_seen_again(spark, small_dir, tmp_path):
     _write_part(lines, str(src / "b.parquet"))
     again = SI.ingest_salary_releases(spark, small_dir, source=str(src), work_dir=work)
     assert again.count() == first == I.read_salary_csv(spark, small_dir).count()
+
+
+def test_ingest_keeps_releases_split_over_batches(spark, small_dir, tmp_path):
+    lines = spark.read.parquet(f"{small_dir}/salary_csv_lines.parquet")
+    src = tmp_path / "src"
+    src.mkdir()
+    # Every file is spread over all parts, and in descending order the headers come last.
+    parts = _parts(lines, 4, F.col("line_no").desc())
+    for p in (0, 1):
+        _write_part(parts[p], str(src / f"part-{p:03d}.parquet"))
+    options = {"source": str(src), "work_dir": str(tmp_path / "work"), "max_files_per_trigger": 1}
+    SI.ingest_salary_releases(spark, small_dir, **options)
+    for p in (2, 3):
+        _write_part(parts[p], str(src / f"part-{p:03d}.parquet"))
+    _write_part(parts[0], str(src / "part-004.parquet"))
+    got = SI.ingest_salary_releases(spark, small_dir, **options)
+    assert_same_rows(got.toPandas(), I.read_salary_csv(spark, small_dir).toPandas())
