@@ -75,7 +75,7 @@ def find_licenses(docs: DataFrame, notices: DataFrame | None = None, id_col: str
 
     ``notices`` has notice_id, license and notice; it is a short list kept by hand, whose shingles
     become part of the query. Returns one row per document and license found: ``id_col``, text_hash, license,
-    notice_id, first_word (of the best window, ties by position) and containment (share of the notice's shingles
+    notice_id, first_word (where the notice starts, the first of equals) and containment (share of the notice's shingles
     in it, at least ``min_containment``). Notices under five words are ignored. NULL, empty and short texts and
     empty tables give no rows; repeated rows are reported once.
     """
@@ -115,8 +115,10 @@ def find_licenses(docs: DataFrame, notices: DataFrame | None = None, id_col: str
     banded = cut.select("*", F.explode(_bands(F.col("of_window"))).alias("b")).select("*", "b.*").drop("b")
     wanted = stage(known.select("*", F.explode(_bands(F.col("of_notice"))).alias("b")).select("*", "b.*").drop("b"), "bands")
     share = F.size(F.array_intersect("of_notice", "of_window")) / F.size("of_notice")
+    shared_at = F.array_position(F.transform("of_window", lambda h: F.array_contains("of_notice", h)), True) - 1
     matched = banded.join(small_side(wanted), ["band", "value"]).select(
-        "id", "text_hash", "license", "notice_id", "first_word", share.alias("containment")).filter(
+        "id", "text_hash", "license", "notice_id", (F.col("first_word") + shared_at).alias("first_word"),
+        share.alias("containment")).filter(
         F.col("containment") >= min_containment)
     best = matched.groupBy("id", "text_hash", "license").agg(F.max(F.struct(
         "containment", (-F.col("first_word")).alias("place"), (-F.col("notice_id")).alias("notice"))).alias("best"))

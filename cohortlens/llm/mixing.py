@@ -36,9 +36,8 @@ def _random(id_column: Column, hash_column: Column, seed: int) -> Column:
 
 
 def _rank(u: Column, p: Column) -> Column:
-    """The odds ratio brought into [0, 1]; it has the same order."""
-    odds = (u / (1 - u)) * (1 - p) / p
-    return odds / (1 + odds)
+    """The odds ratio r as r / (1 + r), which has the same order and lies in [0, 1]."""
+    return u * (1 - p) / (u * (1 - p) + p * (1 - u))
 
 
 def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: float = MOST_COPIES) -> DataFrame:

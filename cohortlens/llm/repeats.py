@@ -173,7 +173,7 @@ def find_repeats(docs: DataFrame, text_col: str, key: Column, length: int = LENG
     cut = some.select("key", "text", F.explode("parts").alias("p")).select(
         "key", "p.*", F.substring("text", F.col("p.start").cast("int") + 1, F.col("p.size").cast("int")).alias("piece"))
     cut = stage(cut, "surroundings")
-    groups = max(1, -(-cut.count() // (GROUP // 2)))
+    groups = max(1, 2 * cut.count() // GROUP)
     few = cut.filter(F.col("kinds") <= GROUP).groupBy(F.pmod(F.xxhash64("anchor"), F.lit(groups))).applyInPandas(
         lambda group: compare_surroundings(group, length), "anchor long, around long, ranges array<long>")
 
