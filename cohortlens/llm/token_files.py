@@ -30,12 +30,12 @@ from pyspark.sql import functions as F
 from cohortlens.llm.rows import small_side
 
 END_ID = 1
-SHARD_IDS = 1 << 20
+SHARD_IDS = 1 << 19
 ROUNDS = 4
 RULES_PER_ROUND = 4000
 LEAST_COUNT = 16
-CACHED_WORDS = 400_000
-PIECE_BYTES = 16 << 20
+CACHED_WORDS = 200_000
+PIECE_BYTES = 2 << 20
 
 SHARD_SCHEMA = ("part int, shard int, n_ids long, width int, first_rule int, symbols binary, rules binary, "
                 "rule_lengths binary, doc_ids array<long>, doc_symbols array<int>, doc_lengths array<long>")
