@@ -80,27 +80,28 @@ def log_likelihoods(sequences: list[np.ndarray], model: HiddenMarkovModel) -> np
 def expected_counts(sequences: list[np.ndarray], model: HiddenMarkovModel) -> np.ndarray:
     """Baum-Welch counts, flat: starts, then moves, then classes by state."""
     k = len(model.start)
+    start, move, emit = (x.astype(np.float32) for x in (model.start, model.move, model.emit))
     starts, moves, classes = np.zeros(k), np.zeros((k, k)), np.zeros((CLASSES + 1, k))
     for _, steps in _by_step(sequences):
         forward = []
         for t, seen in enumerate(steps):
-            now = (np.broadcast_to(model.start, (len(seen), k)) if t == 0 else forward[-1][:len(seen)] @ model.move)
-            now = now * model.emit[seen]
+            now = (np.broadcast_to(start, (len(seen), k)) if t == 0 else forward[-1][:len(seen)] @ move)
+            now = now * emit[seen]
             forward.append(now / now.sum(axis=1)[:, None])
-        later = np.zeros((0, k))
+        later = np.zeros((0, k), np.float32)
         shares = []
         for t in range(len(steps) - 1, -1, -1):
             # What follows each sequence; one that ends here has nothing to explain.
-            backward = np.ones((len(steps[t]), k))
+            backward = np.ones((len(steps[t]), k), np.float32)
             if len(later):
-                backward[:len(later)] = later @ model.move.T
+                backward[:len(later)] = later @ move.T
                 before = forward[t][:len(later)]
-                norm = ((before @ model.move) * later).sum(axis=1)
-                moves += model.move * (before.T @ (later / norm[:, None]))
+                norm = ((before @ move) * later).sum(axis=1)
+                moves += move * (before.T @ (later / norm[:, None]))
             share = forward[t] * backward
             share /= share.sum(axis=1)[:, None]
             shares.append(share)
-            later = backward * model.emit[steps[t]]
+            later = backward * emit[steps[t]]
             later /= later.sum(axis=1)[:, None]
         starts += shares[-1].sum(axis=0)
         seen, share = np.concatenate(steps), np.concatenate(shares[::-1])
@@ -143,7 +144,7 @@ def _sequences(column: pa.Array) -> list[np.ndarray]:
 
 
 def train(classes: DataFrame, overall: np.ndarray) -> HiddenMarkovModel:
-    """Baum-Welch over a stored table with an array column ``classes``: every pass sums counts of all partitions."""
+    """Baum-Welch over a table with an array column ``classes``: every pass sums counts of all partitions."""
     spark = classes.sparkSession
     few = classes.orderBy("text_hash", "id").limit(START_TEXTS).select(
         F.xxhash64("text_hash", "id").alias("text"), F.explode("classes").alias("class")).groupBy("text", "class").agg(
@@ -186,6 +187,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = docs.select(F.col(id_col).alias("id"), text_hash(F.col(text_col)).alias("text_hash"),
                         F.coalesce(fold == held_out_fold, F.lit(True)).alias("held_out"),
                         F.transform(split_words(lower_ascii(F.coalesce(F.col(text_col), F.lit("")))), lambda w: F.xxhash64(w)).alias("h"))
+    texts = stage(texts, "texts", compression="zstd")
 
     known = stage(texts.filter(~F.col("held_out")).select(F.explode("h").alias("h")).groupBy("h").agg(
         F.count("*").alias("c")), "words")
@@ -194,7 +196,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     as_classes = F.concat(F.transform("h", lambda h: F.pmod(h, F.lit(CLASSES)).cast("short")),
                           F.array(F.lit(END).cast("short")))
-    classes = stage(texts.select("id", "text_hash", "held_out", as_classes.alias("classes")), "classes")
+    classes = texts.select("id", "text_hash", "held_out", as_classes.alias("classes"))
     trained = classes.filter(~F.col("held_out"))
     ends = trained.count()
     # The end is one more known token, unless nothing is.

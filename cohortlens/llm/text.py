@@ -28,9 +28,11 @@ def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only.
 
     ``lower`` is much faster than ``translate`` and gives the same text unless
-    it holds capitals of other alphabets.
+    it holds capitals of other alphabets, which only texts beyond ASCII can.
     """
-    return F.when(text.rlike(OTHER_CAPITALS), F.translate(text, CAPITALS, CAPITALS.lower())).otherwise(F.lower(text))
+    ascii_only = F.octet_length(text) == F.length(text)
+    return F.when(ascii_only | ~text.rlike(OTHER_CAPITALS), F.lower(text)).otherwise(
+        F.translate(text, CAPITALS, CAPITALS.lower()))
 
 
 def split_words(text: Column, separators: str = SPACE_RUN) -> Column:
