@@ -139,15 +139,19 @@ def first_model(bags: np.ndarray, overall: np.ndarray, states: int = STATES) ->
 
 
 def _sequences(column: pa.Array) -> list[np.ndarray]:
-    flat, offsets = column.flatten().to_numpy(zero_copy_only=False), column.offsets.to_numpy() - column.offsets[0].as_py()
-    return [flat[a:b] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
-
-
-def train(classes: DataFrame, overall: np.ndarray) -> HiddenMarkovModel:
-    """Baum-Welch over a table with an array column ``classes``: every pass sums counts of all partitions."""
-    spark = classes.sparkSession
-    few = classes.orderBy("text_hash", "id").limit(START_TEXTS).select(
-        F.xxhash64("text_hash", "id").alias("text"), F.explode("classes").alias("class")).groupBy("text", "class").agg(
+    """The class sequence of each text, with its end, from the hashes of its words."""
+    offsets = column.offsets.to_numpy().astype(np.int64) - column.offsets[0].as_py()
+    classes = (column.flatten().to_numpy(zero_copy_only=False) & (CLASSES - 1)).astype(np.int64)
+    flat, ends = np.insert(classes, offsets[1:], END), offsets + np.arange(len(offsets))
+    return [flat[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+
+def train(texts: DataFrame, overall: np.ndarray) -> HiddenMarkovModel:
+    """Baum-Welch over a stored table with the word hashes ``h``: every pass sums counts of all partitions."""
+    spark = texts.sparkSession
+    few = texts.orderBy("text_hash", "id").limit(START_TEXTS).select(
+        F.xxhash64("text_hash", "id").alias("text"), F.explode("h").alias("h")).groupBy(
+        "text", F.pmod("h", F.lit(CLASSES)).cast("int").alias("class")).agg(
         F.count("*").alias("n")).toPandas().sort_values(["text", "class"])
     bags = np.zeros((few["text"].nunique(), CLASSES + 1), np.float32)
     bags[pd.factorize(few["text"])[0], few["class"]] = few["n"]
@@ -164,7 +168,7 @@ def train(classes: DataFrame, overall: np.ndarray) -> HiddenMarkovModel:
                 at = np.flatnonzero(total)
                 yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["cell", "n"])
 
-        sums = classes.select("classes").mapInArrow(count, "cell long, n double").groupBy("cell").agg(
+        sums = texts.select("h").mapInArrow(count, "cell long, n double").groupBy("cell").agg(
             F.sum("n").alias("n")).toPandas()
         counts = np.zeros(STATES * (STATES + 1) + (CLASSES + 1) * STATES)
         counts[sums["cell"].to_numpy(np.int64)] = sums["n"]
@@ -194,10 +198,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     of_class = F.pmod("h", F.lit(CLASSES))
     table = known.groupBy(of_class.cast("int").alias("class")).agg(F.sum("c").alias("n"), F.count("*").alias("v")).toPandas()
 
-    as_classes = F.concat(F.transform("h", lambda h: F.pmod(h, F.lit(CLASSES)).cast("short")),
-                          F.array(F.lit(END).cast("short")))
-    classes = texts.select("id", "text_hash", "held_out", as_classes.alias("classes"))
-    trained = classes.filter(~F.col("held_out"))
+    trained = texts.filter(~F.col("held_out"))
     ends = trained.count()
     # The end is one more known token, unless nothing is.
     n_train, vocabulary = int(table["n"].sum()) + ends, int(table["v"].sum()) + (ends > 0)
@@ -214,15 +215,15 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, inside = shared.value
         for batch in batches:
-            sequences = _sequences(batch.column("classes"))
+            sequences = _sequences(batch.column("h"))
             found = log_likelihoods(sequences, model) - np.array([inside[s].sum() for s in sequences])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("text_hash"), batch.column("held_out"),
                  pa.array([len(s) for s in sequences], pa.int64()), pa.array(found, pa.float64())],
                 names=["id", "text_hash", "held_out", "n_tokens", "of_classes"])
 
-    id_type = classes.schema["id"].dataType.simpleString()
-    scored = classes.mapInArrow(score, f"id {id_type}, text_hash long, held_out boolean, n_tokens long, of_classes double")
+    id_type = texts.schema["id"].dataType.simpleString()
+    scored = texts.mapInArrow(score, f"id {id_type}, text_hash long, held_out boolean, n_tokens long, of_classes double")
 
     # log10(c + 1) of every word: common words by broadcast, the others by a join on the word.
     common = known.filter(F.col("c") > COMMON_SHARE * n_train).withColumnRenamed("c", "common_c")
