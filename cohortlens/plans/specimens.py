@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.operators.classifiers import FEATURES, MODEL_NAMES, fit_model, load_model
-from cohortlens.operators.knn import predict_in_cell, predict_nearest
+from cohortlens.operators.knn import predict_nearby, predict_nearest
 from cohortlens.operators.naive_bayes import fit_gaussian_nb, predict_gaussian_nb
 from cohortlens.operators.scaling import apply_standardizer, fit_standardizer, load_standardizer, save_standardizer
 from cohortlens.operators.splits import assign_splits, split_sizes_two_way
@@ -184,7 +184,7 @@ def knn_case_predictions(spark: SparkSession, root: str, k: int = 5) -> DataFram
 
 
 def approx_knn_case_predictions(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    """k-nearest-neighbour vote among the specimens of the case's grid cell.
+    """k-nearest-neighbour vote among the specimens close to the case on sorted curves.
 
     Every case with all features gets ``k`` neighbours, or all specimens if
     there are fewer; the others get NULL.
@@ -192,7 +192,7 @@ def approx_knn_case_predictions(spark: SparkSession, root: str, k: int = 5) -> D
     train, stats = _all_rows_scaled(spark, root)
     stage = stage_writer(spark, new_run_dir(spark, "approx_knn"))
     scaled = stage(apply_standardizer(cases(spark, root), stats, FEATURES), "cases")
-    return predict_in_cell(stage(train, "train"), scaled, FEATURES, key="idx", label="label", k=k).select(
+    return predict_nearby(stage(train, "train"), scaled, FEATURES, key="idx", label="label", k=k).select(
         "file_name", "case_index", "label", "prediction")
 
 

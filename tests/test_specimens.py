@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators.classifiers import FEATURES
-from cohortlens.operators.knn import predict_nearest
+from cohortlens.operators.knn import nearby_points, predict_nearest
 from cohortlens.operators.naive_bayes import fit_gaussian_nb, predict_gaussian_nb
 from cohortlens.plans import specimens as S
 
@@ -155,6 +155,25 @@ def test_approx_knn_answers_every_case(spark, medium_dir):
     assert sum(r.prediction == r.label for r in scored) >= 0.9 * len(scored)
 
 
+def test_nearby_points_are_mostly_the_nearest(spark):
+    # Made-up points: a dense and a wide cloud, a far outlier, and one point repeated many times.
+    rng = np.random.default_rng(7)
+    points = np.concatenate([rng.normal(0, 0.02, (1500, 4)), rng.normal(0, 1, (1500, 4)), [[90.0] * 4], np.ones((100, 4))])
+    queries = np.concatenate([rng.normal(0, 0.02, (100, 4)), rng.normal(0, 1, (100, 4)), [[1.0] * 4, [-500.0] * 4]])
+    tdf = spark.createDataFrame([(i, "c", *p) for i, p in enumerate(points.tolist())],
+                                "idx long, label string, f0 double, f1 double, f2 double, f3 double")
+    qdf = spark.createDataFrame(queries.tolist(), "f0 double, f1 double, f2 double, f3 double")
+    found = {}
+    for r in nearby_points(tdf, qdf, FEATURES).collect():
+        found.setdefault(tuple(r[f"_q{f}"] for f in FEATURES), []).append(r.idx)
+    assert len(found) == len(queries) and all(len(set(ids)) == len(ids) == 5 for ids in found.values())
+    right = [len(set(np.argsort(((points - q) ** 2).sum(axis=1), kind="stable")[:5].tolist()) & set(found[tuple(q)]))
+             for q in queries.tolist()]
+    assert sum(right) >= 0.95 * 5 * len(queries) and sum(right[:100]) >= 0.9 * 500
+    few = nearby_points(tdf.where("idx < 3"), qdf.limit(1), FEATURES).collect()
+    assert sorted(r.idx for r in few) == [0, 1, 2]
+
+
 @pytest.mark.parametrize("job", [S.logistic_regression_specimens, S.decision_tree_specimens,
                                  S.forest_classifier_specimens, S.linear_svm_specimens], ids=lambda j: j.__name__)
 def test_classifiers_match_most_labels(spark, small_dir, job):
