@@ -3,13 +3,15 @@
 Each text gets four counts. They are turned into a vector of four statistics;
 per group of documents (language and source) the minimum-covariance-determinant
 estimate gives the centre and spread of the ordinary documents, and texts far
-from it by Mahalanobis distance are rejected. Everything is built from
+from it by Mahalanobis distance are rejected. The fewer texts a group has, the
+more its estimate leans towards that of its language. Everything is built from
 DataFrame functions.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +33,8 @@ STATISTICS = ("word_length", "symbols", "dup_lines", "repeats")
 SPREAD_FLOOR = (0.06, 0.05, 0.06, 0.06)
 CORE_SHARE = 0.75
 CONCENTRATION_STEPS = 4
-MIN_GROUP = 200
+# A group of so many texts counts as much as its language does.
+LEAN = 50
 TAIL = 1e-6
 
 
@@ -101,20 +104,35 @@ def _statistics() -> list[Column]:
     return [F.round(value * SCALE).cast("long").alias(name) for value, name in zip(values, STATISTICS)]
 
 
-def _estimate(cells: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance per group, from cells with a count."""
+def _blend(own: DataFrame, other: DataFrame, names: list[str]) -> DataFrame:
+    """``own`` with the named columns drawn towards those of ``other``, the more the fewer texts a group has."""
+    weight = F.col("n") / (F.col("n") + LEAN)
+    joined = own.join(other.select("grp", *[F.col(c).alias(f"other_{c}") for c in names]), "grp")
+    return joined.withColumns({c: weight * F.col(c) + (1 - weight) * F.col(f"other_{c}") for c in names}).select(
+        *own.columns)
+
+
+def _moments(cells: DataFrame) -> DataFrame:
+    """Number of texts, mean and covariance per group, from cells with a count."""
     p = range(len(STATISTICS))
     sums = [F.sum(F.col("cell_n") * F.col(STATISTICS[i])).alias(f"s{i}") for i in p]
     products = [F.sum(F.col("cell_n") * F.col(STATISTICS[i]) * F.col(STATISTICS[j])).alias(f"s{i}{j}")
                 for i in p for j in range(i + 1)]
-    out = cells.groupBy("grp").agg(F.sum("cell_n").alias("n"), *sums, *products)
-    out = out.withColumns({f"m{i}": F.col(f"s{i}") / F.col("n") for i in p})
     # The core of a normal distribution is narrower than the whole; widen it back.
     core = _chi2_quantile(CORE_SHARE, len(STATISTICS))
     widen = CORE_SHARE / _chi2(core, len(STATISTICS) + 2)
+    mean = [F.col(f"s{i}") / F.col("n") for i in p]
+    return cells.groupBy("grp").agg(F.sum("cell_n").alias("n"), *sums, *products).select(
+        "grp", "n", *[mean[i].alias(f"m{i}") for i in p],
+        *[((F.col(f"s{i}{j}") / F.col("n") - mean[i] * mean[j]) * widen).alias(f"c{i}{j}") for i in p for j in range(i + 1)])
+
+
+def _factor(moments: DataFrame) -> DataFrame:
+    """Mean and Cholesky factor of the covariance per group."""
+    p, out = range(len(STATISTICS)), moments
     for i in p:
         for j in range(i + 1):
-            value = (F.col(f"s{i}{j}") / F.col("n") - F.col(f"m{i}") * F.col(f"m{j}")) * widen
+            value = F.col(f"c{i}{j}")
             if i == j:
                 value = F.greatest(value, F.lit(0.0)) + (SPREAD_FLOOR[i] * SCALE) ** 2
             for k in range(j):
@@ -147,6 +165,19 @@ def _with_distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     return out.select(*rows.columns, distance.alias("distance"))
 
 
+def _core(cells: DataFrame, stage: Callable[[DataFrame, str], DataFrame], name: str) -> DataFrame:
+    """Moments of the core of each group: the texts nearest to its centre."""
+    nearest = Window.partitionBy("grp").orderBy("distance", *STATISTICS).rowsBetween(Window.unboundedPreceding, -1)
+    estimate = stage(_start(cells), f"{name}0")
+    for step in range(1, CONCENTRATION_STEPS + 1):
+        ranked = _with_distance(cells, estimate).withColumns({
+            "before": F.coalesce(F.sum("cell_n").over(nearest), F.lit(0)),
+            "of": F.sum("cell_n").over(Window.partitionBy("grp"))})
+        moments = stage(_moments(ranked.filter(F.col("before") < CORE_SHARE * F.col("of"))), f"{name}{step}")
+        estimate = _factor(moments)
+    return moments
+
+
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   group_cols: tuple[str, ...] = ("lang", "source")) -> DataFrame:
     """Counts and verdict of every document, one row per input row.
@@ -157,41 +188,43 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     repeated 8-word runs; the others are kept unless their distance exceeds
     the 1 - 1e-6 quantile of ordinary documents.
 
-    NULL and empty texts have no words and fail. NULL group values form
-    groups of their own; groups with fewer than 200 texts are judged together.
+    The first of ``group_cols`` is the language. Each group has its own estimate, which leans
+    towards that of its language the more the fewer texts it has; a language with few texts keeps its own centre
+    and leans towards the usual spread within a language.
+
+    NULL and empty texts have no words and fail. NULL group values form groups of their own.
     An empty table gives an empty result. Repeated rows count each time.
     """
     spark = docs.sparkSession
     stage = stage_writer(spark, new_run_dir(spark, "quality"))
+
+    def named(columns: tuple[str, ...]) -> Column:
+        return F.to_json(F.struct(*[F.col(c).cast("string").alias(f"k{i}") for i, c in enumerate(columns)]))
+
     counted = docs.select(
-        F.col(id_col), F.to_json(F.struct(*[F.col(c).cast("string").alias(f"k{i}") for i, c in enumerate(group_cols)])
-                                 ).alias("own_grp"),
+        F.col(id_col), named(group_cols[:1]).alias("language"), named(group_cols).alias("grp"),
         text_hash(F.col(text_col)).alias("text_hash"), text_counts(F.col(text_col)).alias("c"))
-    counted = counted.select(id_col, "own_grp", "text_hash", "c.words.*", "c.lines.*", "c.n_symbols")
+    counted = counted.select(id_col, "language", "grp", "text_hash", "c.words.*", "c.lines.*", "c.n_symbols")
     counted = counted.withColumn("base_failed", (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")))
     stats = stage(counted.select("*", *_statistics()), "counts")
 
     passed = stats.filter(~F.col("base_failed"))
-    large = passed.groupBy("own_grp").count().filter(F.col("count") >= MIN_GROUP).select(
-        "own_grp", F.col("own_grp").alias("grp"))
-    large = stage(large, "groups")
-    grouped = passed.groupBy("own_grp", *STATISTICS).agg(F.count("*").alias("cell_n")).join(large, "own_grp", "left")
     # A cell is one combination of rounded statistics, so a group has a bounded number of them.
-    cells = stage(grouped.withColumn("grp", F.coalesce("grp", F.lit(""))).groupBy("grp", *STATISTICS).agg(
-        F.sum("cell_n").alias("cell_n")), "cells")
-    nearest = Window.partitionBy("grp").orderBy("distance", *STATISTICS).rowsBetween(Window.unboundedPreceding, -1)
-    estimate = stage(_start(cells), "estimate0")
-    for step in range(1, CONCENTRATION_STEPS + 1):
-        ranked = _with_distance(cells, estimate).withColumns({
-            "before": F.coalesce(F.sum("cell_n").over(nearest), F.lit(0)),
-            "of": F.sum("cell_n").over(Window.partitionBy("grp"))})
-        estimate = stage(_estimate(ranked.filter(F.col("before") < CORE_SHARE * F.col("of"))), f"estimate{step}")
+    cells = stage(passed.groupBy("language", "grp", *STATISTICS).agg(F.count("*").alias("cell_n")), "cells")
+    of_languages = _core(cells.groupBy(F.col("language").alias("grp"), *STATISTICS).agg(
+        F.sum("cell_n").alias("cell_n")), stage, "language")
+    means = [f"m{i}" for i in range(len(STATISTICS))]
+    spreads = [c for c in of_languages.columns if c.startswith("c")]
+    usual = of_languages.agg(*[(F.sum(F.col("n") * F.col(c)) / F.sum("n")).alias(c) for c in spreads])
+    of_languages = _blend(of_languages, of_languages.select("grp").crossJoin(F.broadcast(usual)), spreads)
+    around = cells.select("grp", "language").distinct().join(
+        of_languages.withColumnRenamed("grp", "language"), "language")
+    estimate = stage(_factor(_blend(_core(cells.drop("language"), stage, "group"), around, means + spreads)), "estimate")
 
     limit = _chi2_quantile(1 - TAIL, len(STATISTICS))
-    judged = _with_distance(cells.drop("cell_n"), estimate)
-    keyed = stats.join(large, "own_grp", "left").withColumn("grp", F.coalesce("grp", F.lit("")))
-    return keyed.join(judged, ["grp", *STATISTICS], "left").select(
+    judged = _with_distance(cells.drop("language", "cell_n"), estimate)
+    return stats.join(judged, ["grp", *STATISTICS], "left").select(
         id_col, "text_hash", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.when(~F.col("base_failed"), F.col("distance")).alias("distance"),
         (~F.col("base_failed") & (F.col("distance") <= limit)).alias("kept"))

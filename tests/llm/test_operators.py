@@ -276,3 +276,18 @@ def test_quality_counts_and_verdicts(spark, docs, none, texts):
     table = spark.createDataFrame(good + junk, "doc_id long, text string, lang string, source string")
     kept = {r.doc_id for r in quality.judge_quality(table).collect() if r.kept}
     assert len(kept & set(range(400))) >= 398 and not kept & set(range(1000, 1020))
+
+
+def test_quality_judges_small_groups_by_their_own_language(spark):
+    # Made-up texts: a common language, and a rare one that has few spaces.
+    def spaceless(seed: int) -> str:
+        return " ".join(chr(0x4E00 + 30 * seed + j) * (25 + (seed + j) % 17) for j in range(30))
+
+    common = [(i, prose(i, 80), "en", f"s{i % 4}") for i in range(400)]
+    rare = [(1000 + i, spaceless(i), "zh", f"s{i % 3}") for i in range(60)]
+    alone = [(2000, spaceless(99), "ja", None)]
+    junk = [(3000 + i, prose(i, 80).replace(" ", "$$ "), "en", "tiny") for i in range(2)]
+    table = spark.createDataFrame(common + rare + alone + junk, "doc_id long, text string, lang string, source string")
+    kept = {r.doc_id for r in quality.judge_quality(table).collect() if r.kept}
+    assert len([i for i in kept if i < 1000]) >= 398
+    assert {i for i, *_ in rare + alone if i not in kept} == set() and not kept & {3000, 3001}
