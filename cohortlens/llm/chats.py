@@ -83,13 +83,34 @@ def _word(value: object) -> str:
     return value if isinstance(value, str) else "" if value is None else json.dumps(value, ensure_ascii=False)
 
 
+def _layout_of(value: dict, known: dict[str, Layout]) -> Layout | None:
+    """The layout of a record; fields that no layout has are ignored if the known ones hold a whole conversation.
+
+    Otherwise such a field may hold the missing text, so no layout fits.
+    """
+    paths = field_paths(value)
+    exact = known.get(fingerprint(paths))
+    if exact is not None:
+        return exact
+    fields = {f for layout in known.values() for f in (*layout.required, *layout.optional)}
+    layout = known.get(fingerprint(paths & fields)) if paths - fields else None
+    if layout is None:
+        return None
+    if layout.fields:
+        told = {role for role, field in layout.fields if value.get(field) is not None}
+        return layout if {"user", ASSISTANT} <= told else None
+    found = value[layout.turns] if layout.turns else [value]
+    whole = all(isinstance(t, dict) and t.get(layout.role) is not None and t.get(layout.text) is not None for t in found)
+    return layout if whole else None
+
+
 def turns_of(record: str | None, known: dict[str, Layout]) -> tuple[str | None, list[tuple[str, str]]]:
     """(layout name, [(role, text)]); no layout and no turns for what no mapping fits."""
     try:
         value = json.loads(record or "")
     except ValueError:
         return None, []
-    layout = known.get(fingerprint(field_paths(value))) if isinstance(value, dict) else None
+    layout = _layout_of(value, known) if isinstance(value, dict) else None
     if layout is None:
         return None, []
     if layout.fields:
@@ -125,6 +146,13 @@ def canonical_turns(records: DataFrame, conversation_col: str, order_col: str, r
         convert, "conv_id long, place long, step int, layout string, role string, text string")
 
 
+def unmatched_records(records: DataFrame, record_col: str, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
+    """The rows whose record no mapping fits, with all their columns; :func:`format_turns` leaves them out."""
+    known = mappings(layouts)
+    unmatched = F.udf(lambda record: turns_of(record, known)[0] is None, "boolean")
+    return records.where(unmatched(F.col(record_col)))
+
+
 def escape(text: str) -> str:
     """A text without ``###`` and ``</turn>``; :func:`unescape` gives it back."""
     return text.replace("\\", "\\\\").replace("##", "#\\#").replace("</turn>", "<\\/turn>")
@@ -142,6 +170,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
 
     Each turn is written by itself, so a conversation of any length is spread
     over tasks; its text is that of its turns in order. The loss mask covers the text of the assistant.
+    Rows without role and text stand for records that no mapping fits and are left out.
     """
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -155,7 +184,7 @@ def format_turns(turns: DataFrame) -> DataFrame:
                 "loss_end": pd.Series([len(h) + len(t) for h, t in zip(heads, texts)], dtype="Int64").where(
                     own.to_numpy(bool))})
 
-    return turns.select("conv_id", "place", "step", "role", "text").mapInPandas(
+    return turns.where("role IS NOT NULL OR text IS NOT NULL").select("conv_id", "place", "step", "role", "text").mapInPandas(
         write, "conv_id long, place long, step int, formatted string, loss_start long, loss_end long")
 
 

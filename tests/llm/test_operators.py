@@ -291,3 +291,15 @@ def test_quality_judges_small_groups_by_their_own_language(spark):
     kept = {r.doc_id for r in quality.judge_quality(table).collect() if r.kept}
     assert len([i for i in kept if i < 1000]) >= 398
     assert {i for i, *_ in rare + alone if i not in kept} == set() and not kept & {3000, 3001}
+
+
+def test_chat_records_with_other_fields(spark):
+    # Made-up chat records; the last three hold text in fields that no layout has.
+    records = ['{"id": "x", "conversations": [{"from": "human", "value": "hi"}, {"from": "gpt", "value": "yo"}]}',
+               '{"id": 3, "prompt": "a", "response": "b"}', '{"prompt": "a", "completion": "b"}',
+               '{"role": "user", "content": "a"}', '{"body": "a"}']
+    table = spark.createDataFrame(list(enumerate(records)), "id long, record string")
+    written = chats.format_turns(chats.canonical_turns(table, "id", "id", "record")).collect()
+    assert sorted((r.conv_id, *chats.read_turns(r.formatted)[0]) for r in written) == [
+        (0, "assistant", "yo"), (0, "user", "hi"), (1, "assistant", "b"), (1, "user", "a")]
+    assert {r.id for r in chats.unmatched_records(table, "record").collect()} == {2, 3, 4}
