@@ -149,8 +149,10 @@ def _sequences(column: pa.Array) -> list[np.ndarray]:
 def train(texts: DataFrame, overall: np.ndarray) -> HiddenMarkovModel:
     """Baum-Welch over a stored table with the word hashes ``h``: every pass sums counts of all partitions."""
     spark = texts.sparkSession
-    few = texts.orderBy("text_hash", "id").limit(START_TEXTS).select(
-        F.xxhash64("text_hash", "id").alias("text"), F.explode("h").alias("h")).groupBy(
+    # Copies of one text would give several states the same start.
+    chosen = texts.select("text_hash").distinct().orderBy("text_hash").limit(START_TEXTS)
+    few = texts.join(F.broadcast(chosen), "text_hash").groupBy(F.col("text_hash").alias("text")).agg(
+        F.first("h").alias("h")).select("text", F.explode("h").alias("h")).groupBy(
         "text", F.pmod("h", F.lit(CLASSES)).cast("int").alias("class")).agg(
         F.count("*").alias("n")).toPandas().sort_values(["text", "class"])
     bags = np.zeros((few["text"].nunique(), CLASSES + 1), np.float32)

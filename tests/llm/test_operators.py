@@ -303,3 +303,14 @@ def test_chat_records_with_other_fields(spark):
     assert sorted((r.conv_id, *chats.read_turns(r.formatted)[0]) for r in written) == [
         (0, "assistant", "yo"), (0, "user", "hi"), (1, "assistant", "b"), (1, "user", "a")]
     assert {r.id for r in chats.unmatched_records(table, "record").collect()} == {2, 3, 4}
+
+
+def test_language_model_starts_from_different_texts(spark, monkeypatch):
+    # Made-up word hashes: one text with many copies comes first.
+    rows = [(i, 0, [1, 2, 3]) for i in range(450)] + [(500 + i, i, [10 * i, 10 * i + 1]) for i in range(1, 9)]
+    bags = []
+    first = hidden_markov.first_model
+    monkeypatch.setattr(hidden_markov, "first_model", lambda b, *rest: bags.append(b) or first(b, *rest))
+    size = np.ones(hidden_markov.CLASSES + 1)
+    hidden_markov.train(spark.createDataFrame(rows, "id long, text_hash long, h array<long>"), size / size.sum())
+    assert len(bags[0]) == len(np.unique(bags[0], axis=0)) == 9
