@@ -13,6 +13,7 @@ from cohortlens.llm.licenses import find_licenses
 from cohortlens.llm.mixing import measure_mix
 from cohortlens.llm.quality import judge_quality
 from cohortlens.llm.repeats import measure_repeats
+from cohortlens.llm.search import search_documents
 from cohortlens.llm.simhash import group_near_duplicates
 from cohortlens.llm.token_files import measure_token_files, write_token_files
 from cohortlens.session import new_run_dir
@@ -76,3 +77,8 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Bytes of each document that lie in passages which occur elsewhere too."""
     return measure_repeats(read_table(spark, root, "documents"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by their terms."""
+    return search_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
