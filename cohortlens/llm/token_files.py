@@ -35,7 +35,7 @@ ROUNDS = 4
 RULES_PER_ROUND = 4000
 LEAST_COUNT = 16
 CACHED_WORDS = 200_000
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 4 << 20
 
 SHARD_SCHEMA = ("part int, shard int, n_ids long, width int, first_rule int, symbols binary, rules binary, "
                 "rule_lengths binary, doc_ids array<long>, doc_symbols array<int>, doc_lengths array<long>")
@@ -113,38 +113,56 @@ class _Encoder:
     """Token ids of texts, for tokenizers that drop white space: every word is encoded once and remembered."""
 
     def __init__(self, definition: str, end_id: int):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
-        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer, self.normalized = Tokenizer.from_str(definition), Tokenizer.from_str(definition)
+        self.normalized.normalizer = normalizers.Sequence([])
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
         self.end = array("I", [end_id]).tobytes()
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in order, each with the end id; number of ids per text)."""
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         coded = pc.dictionary_encode(lists.flatten())
-        words = coded.dictionary.to_pylist()
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        known = self.known
-        new = [w for w in words if w not in known]
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = array("I", found.ids).tobytes()
-        codes = [known[w] for w in words] + [self.end]
-        sizes = np.fromiter(map(len, codes), np.int64, len(codes)) // 4
-        flat = np.frombuffer(b"".join(codes), "<u4")
+        codes = self.codes(coded.dictionary.to_pylist()) + [self.end]
         # The end id is one more word behind each text.
-        order = np.insert(coded.indices.to_numpy().astype(np.int64), offsets[1:], len(words))
-        per_word = sizes[order]
-        ends = np.cumsum(per_word)
-        starts = (np.cumsum(sizes) - sizes)[order] - (ends - per_word)
-        ids = flat[np.repeat(starts, per_word) + np.arange(ends[-1] if len(ends) else 0)]
+        order = np.insert(coded.indices.to_numpy(), offsets[1:], len(codes) - 1)
+        ids = np.frombuffer(b"".join(map(codes.__getitem__, order.tolist())), "<u4")
+        ends = np.cumsum((np.fromiter(map(len, codes), np.int64, len(codes)) // 4)[order])
         return ids, np.diff(ends[offsets[1:] + np.arange(len(texts))], prepend=0)
 
+    def codes(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. Words not asked for since the store was last renewed are forgotten."""
+        known, earlier = self.known, self.earlier
+        found = [known.get(w) or earlier.get(w) for w in words]
+        new = [w for w, code in zip(words, found) if code is None]
+        coded = dict(zip(new, (code for at in range(0, len(new), 2000) for code in self._encode_words(new[at:at + 2000]))))
+        found = [coded[w] if code is None else code for w, code in zip(words, found)]
+        known.update(zip(words, found))
+        if len(known) > CACHED_WORDS:
+            self.known, self.earlier = {}, known
+        return found
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Encode words side by side; each id belongs to the word that its text starts in."""
+        text, tokenizer = " ".join(words), self.tokenizer
+        if tokenizer.normalizer is not None:
+            # Normalizing apart is faster, unless that makes other words or special tokens.
+            normal = tokenizer.normalizer.normalize_str(text)
+            parts = normal.split(" ")
+            if len(parts) == len(words) and not any(token in normal for token in self.special):
+                text, words, tokenizer = normal, parts, self.normalized
+        encoding = tokenizer.encode(text, add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4").tobytes()
+        starts = np.array([start for start, _ in encoding.offsets], np.int64)
+        ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        cuts = [0, *(4 * np.searchsorted(starts, ends)).tolist()]
+        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+
 
 _encoders: dict[tuple[int, int], _Encoder] = {}
 
