@@ -196,7 +196,7 @@ def find_repeats(docs: DataFrame, text_col: str, key: Column, length: int = LENG
     ranges = stage(copies.unionByName(few.unionByName(many).filter(F.size("ranges") > 0)), "ranges")
     return places.join(ranges, ["anchor", "around"]).select("key", F.transform(
         "ranges", lambda r: r + F.col("start")).alias("ranges")).groupBy("key").agg(
-        F.flatten(F.array_distinct(F.collect_list("ranges"))).alias("ranges"))
+        F.flatten(F.collect_list("ranges")).alias("ranges"))
 
 
 def remove_ranges(text: bytes, ranges: np.ndarray) -> tuple[bytes, int, int]:

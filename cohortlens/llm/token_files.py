@@ -31,9 +31,8 @@ from cohortlens.llm.rows import small_side
 
 END_ID = 1
 SHARD_IDS = 1 << 19
-ROUNDS = 4
-RULES_PER_ROUND = 4000
-LEAST_COUNT = 16
+# A rule takes 12 bytes and saves one symbol of at least two bytes per use.
+PAYING_USES = 7
 CACHED_WORDS = 200_000
 PIECE_BYTES = 4 << 20
 
@@ -42,20 +41,20 @@ SHARD_SCHEMA = ("part int, shard int, n_ids long, width int, first_rule int, sym
 
 
 def compress(ids: np.ndarray, first_rule: int, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
-    """(symbols, rules): neighbours that occur often become rules, for a few rounds."""
+    """(symbols, rules): the most frequent neighbours become rules, until no pair would pay for its rule."""
     symbols, rules = ids.astype(np.int64), []
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         pairs = symbols[:-1] << 32 | symbols[1:]
         pairs[(symbols[:-1] == end_id) | (symbols[1:] == end_id)] = -1
         ordered = np.sort(pairs)
         edges = np.concatenate(([0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1, [len(ordered)]))
         counts, values = np.diff(edges), ordered[edges[:-1]]
-        often = np.flatnonzero((counts >= LEAST_COUNT) & (values >= 0))
-        often = often[np.argsort(-counts[often], kind="stable")[:RULES_PER_ROUND]]
-        if not len(often):
+        counts[values < 0] = 0
+        if counts.max() < PAYING_USES:
             break
+        # Rarer pairs wait until the symbols of this round's rules can be part of them.
+        often = np.flatnonzero(counts >= max(PAYING_USES, counts.max() // 4))
+        often = often[np.argsort(-counts[often], kind="stable")]
         chosen = values[often]
         # A small hash table finds the pairs to replace; a pair that loses its slot waits for the next round.
         table = np.full(1 << 20, -1, np.int64)
