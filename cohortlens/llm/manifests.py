@@ -18,6 +18,8 @@ from cohortlens.llm.rows import with_positions
 from cohortlens.session import new_run_dir, stage_writer
 
 ARITY = 3
+# Levels of a tree that are built and attached in one pass.
+STEP = 4
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 NO_PROOF = "array<struct<left:string,right:string>>"
 
@@ -41,52 +43,74 @@ def proof_digest(proof: Column) -> Column:
     return F.sha2(F.array_join(F.transform(proof, lambda level: F.concat(level["left"], level["right"])), "").cast("binary"), 256)
 
 
+def _parents(nodes: Column, arity: int) -> Column:
+    """The parents of all nodes of one level: every ``arity`` neighbours have one, which covers their intervals."""
+    def parent(n: Column) -> Column:
+        members = F.slice(nodes, n * arity + 1, arity)
+        return F.struct(F.array_min(members["low"]).alias("low"), F.array_max(members["high"]).alias("high"),
+                        F.sha2(F.array_join(members["digest"], "").cast("binary"), 256).alias("digest"))
+
+    return F.transform(F.sequence(F.lit(0), F.floor((F.size(nodes) - 1) / arity).cast("int")), parent)
+
+
+def _siblings(level: Column, width: int) -> Column:
+    """Digests of the nodes beside the row's own interval, in the interval of ``width`` leaves that its parent covers."""
+    def beside(side: Callable[[Column], Column]) -> Column:
+        return F.array_join(F.filter(level, lambda m: (F.floor(m["low"] / width) == F.floor(F.col("low") / width)) & side(m))["digest"], "")
+
+    return F.struct(beside(lambda m: m["high"] <= F.col("low")).alias("left"), beside(lambda m: m["low"] > F.col("low")).alias("right"))
+
+
 def _grow(leaves: DataFrame, stage: Callable[[DataFrame, str], DataFrame], name: str, arity: int) -> list[DataFrame]:
-    """The stored levels of all trees, leaves first.
+    """The trees from their leaves up, ``STEP`` levels at a time; each table holds the top nodes of the levels it adds.
 
-    ``leaves`` has tree, total (leaves of the tree), low, high (the covered interval) and digest.
+    ``leaves`` has tree, total (leaves of the tree), low, high (the covered interval) and digest. The tables above
+    have the same and inner0, inner1, ...: the levels below each node, lowest first.
     """
-    levels, width = [leaves], 1
+    tables, width = [leaves], 1
     largest = leaves.agg(F.max("total")).first()[0] or 0
     while width < largest:
-        below = levels[-1].filter(F.col("total") > width)
-        width *= arity
-        parents = below.groupBy("tree", "total", F.floor(F.col("low") / width).alias("bucket")).agg(
-            F.min("low").alias("low"), F.max("high").alias("high"),
-            F.sort_array(F.collect_list(F.struct("low", "high", "digest"))).alias("members")).drop("bucket")
-        levels.append(stage(parents.withColumn("digest", F.sha2(F.array_join("members.digest", "").cast("binary"), 256)),
-                            f"{name}{len(levels)}"))
-    return levels
-
-
-def _roots(levels: list[DataFrame], arity: int) -> DataFrame:
+        nodes = tables[-1].filter(F.col("total") > width).groupBy("tree", "total", F.floor(F.col("low") / (width * arity ** STEP))).agg(
+            F.sort_array(F.collect_list(F.struct("low", "high", "digest"))).alias("inner0")).select("tree", "total", "inner0")
+        for n in range(1, STEP + 1):
+            # A tree ends where one node covers it.
+            below = F.col(f"inner{n - 1}")
+            nodes = nodes.withColumn(f"inner{n}", F.when(F.col("total") > width, _parents(below, arity)).otherwise(below))
+            width *= arity
+        tables.append(stage(nodes.withColumn("top", F.col(f"inner{STEP}")[0]).select(
+            "tree", "total", "top.*", *[f"inner{n}" for n in range(STEP)]), f"{name}{len(tables)}"))
+    return tables
+
+
+def _roots(tables: list[DataFrame], arity: int) -> DataFrame:
     """(tree, digest) of every tree."""
-    tops = [level.filter(F.col("total") <= arity ** n).select("tree", "digest") for n, level in enumerate(levels)]
+    tops = [table.filter(F.col("total") <= arity ** (n * STEP)).select("tree", "digest") for n, table in enumerate(tables)]
     out = tops[0]
     for top in tops[1:]:
         out = out.unionByName(top)
     return out
 
 
-def _prove(levels: list[DataFrame], above: DataFrame, arity: int) -> DataFrame:
+def _prove(tables: list[DataFrame], above: DataFrame, arity: int) -> DataFrame:
     """The leaves with the proof that leads to their tree's root and on from there.
 
     ``above`` has tree, proof and further columns for each tree, which its leaves inherit.
     """
     proven = None
-    for n in range(len(levels) - 1, -1, -1):
-        level, width = levels[n], arity ** (n + 1)
-        rows = level.filter(F.col("total") <= arity ** n).join(above, "tree")
+    for n in range(len(tables) - 1, -1, -1):
+        table, width = tables[n], arity ** (n * STEP)
+        rows = table.filter(F.col("total") <= width).join(above, "tree")
         if proven is not None:
-            parents = proven.select(F.struct("tree", "low", "high", "members").alias("parent"),
-                                    *[c for c in above.columns if c != "tree"])
+            levels = [f"inner{k}" for k in range(STEP)]
+            parents = proven.select(F.struct("tree", "low", "high", *levels).alias("parent"), *[c for c in above.columns if c != "tree"])
+            block = width * arity ** STEP
             inside = (F.col("tree") == F.col("parent.tree")) & (
-                F.floor(F.col("low") / width) == F.floor(F.col("parent.low") / width)) & (
+                F.floor(F.col("low") / block) == F.floor(F.col("parent.low") / block)) & (
                 F.col("low") >= F.col("parent.low")) & (F.col("high") <= F.col("parent.high"))
-            left = F.filter("parent.members", lambda m: m["high"] <= F.col("low"))["digest"]
-            right = F.filter("parent.members", lambda m: m["low"] >= F.col("high"))["digest"]
-            step = F.struct(F.array_join(left, "").alias("left"), F.array_join(right, "").alias("right"))
-            rows = rows.unionByName(level.join(parents, inside).withColumn("proof", F.concat(F.array(step), "proof")).drop("parent"))
+            steps = F.array(*[F.when(F.col("total") > width * arity ** k, _siblings(F.col(f"parent.inner{k}"), width * arity ** (k + 1)))
+                              for k in range(STEP)])
+            rows = rows.unionByName(table.join(parents, inside).withColumn("proof", F.concat(F.filter(
+                steps, lambda step: step.isNotNull()), "proof")).drop("parent"))
         proven = rows
     return proven
 
