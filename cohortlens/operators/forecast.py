@@ -104,3 +104,32 @@ def forecast_summaries(points: DataFrame, series: Sequence[str], years_ahead: in
         F.when(ok & (F.col("last_salary") != 0), growth).alias("growth_rate_percent"),
         F.when(ok, F.round(F.coalesce(F.col("r2"), F.lit(1.0)), 3)).alias("r2_score"),
     )
+
+
+def backtest(points: DataFrame, series: Sequence[str], years_ahead: int = 3) -> DataFrame:
+    """How far straight-line forecasts of the past missed, per number of years ahead.
+
+    Every year of a series that has earlier ones is forecast from: the line is
+    fitted to the years up to it, with one running regression per series, so
+    later years never change a forecast. A forecast counts if its year has a
+    point. Output: horizon, n_forecasts, mean_error, mae, naive_mae (of staying
+    at the last known salary) and within_bounds (share of salaries inside the
+    forecast's bounds).
+    """
+    own = Window.partitionBy(*series).orderBy("year")
+    known = own.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ahead = F.array(*[F.struct(F.lit(h).alias("horizon"), F.max("salary").over(own.rangeBetween(h, h)).alias("actual"))
+                      for h in range(1, years_ahead + 1)])
+    fitted = points.select(
+        "year", "salary", F.count(F.lit(1)).over(known).alias("n_years"), F.avg("year").over(known).alias("mean_year"),
+        F.avg("salary").over(known).alias("mean_salary"), F.regr_slope("salary", "year").over(known).alias("slope"),
+        ahead.alias("_ahead")).where("n_years >= 2")
+    rows = fitted.select("*", F.inline("_ahead")).where(F.col("actual").isNotNull())
+    value, actual = F.col("forecast"), F.col("actual")
+    low = F.least(value * F.lit(LOWER_FACTOR), value * F.lit(UPPER_FACTOR))
+    high = F.greatest(value * F.lit(LOWER_FACTOR), value * F.lit(UPPER_FACTOR))
+    # Rounding must not move a salary that lies on a bound.
+    inside = (actual >= low - F.abs(low) * 1e-9) & (actual <= high + F.abs(high) * 1e-9)
+    return rows.withColumn("forecast", _line_at(F.col("year") + F.col("horizon"))).groupBy("horizon").agg(
+        F.count(F.lit(1)).alias("n_forecasts"), F.avg(value - actual).alias("mean_error"), F.avg(F.abs(value - actual)).alias("mae"),
+        F.avg(F.abs(F.col("salary") - actual)).alias("naive_mae"), F.avg(inside.cast("double")).alias("within_bounds"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import null_if_nan
 from cohortlens.operators import catalog
-from cohortlens.operators.forecast import forecast_rows, forecast_summaries, series_points
+from cohortlens.operators.forecast import backtest, forecast_rows, forecast_summaries, series_points
 from cohortlens.operators.matrix import PANEL_YEARS, pair_label, year_matrix
 from cohortlens.operators.ranking import exact_match, salary_facts, top_n_with_history
 from cohortlens.sources.tables import SALARY_TABLE, read_table
@@ -163,6 +163,12 @@ def forecast_every_series(spark: SparkSession, root: str, years_ahead: int = 3)
         "growth_rate_percent", "r2_score")
 
 
+def backtest_salary_forecast(spark: SparkSession, root: str, years_ahead: int = 3) -> DataFrame:
+    """Errors of the forecasts that every series' earlier years would have given, per number of years ahead."""
+    raw = salaries(spark, root).where(F.expr(" AND ".join(f"{c} IS NOT NULL" for c in SERIES)))
+    return backtest(series_points(salary_facts(raw, SERIES), SERIES), SERIES, years_ahead)
+
+
 # ------------------------------------------------------------ gender gap
 
 
@@ -458,3 +464,19 @@ t AS (
   FROM p GROUP BY 1 HAVING count(*) >= 2)
 SELECT *, CAST(row_number() OVER (ORDER BY yearly_growth DESC, university) AS INTEGER) AS trend_rank FROM t
 """
+
+BACKTEST_SALARY_FORECAST_SQL = f"""
+WITH p AS ({_POINTS_SQL}),
+f AS (
+  SELECT c.object_name, c.specialty, c.university, c.year, c.salary, avg(e.year) AS mx, avg(e.salary) AS my,
+         regr_slope(e.salary, e.year) AS slope
+  FROM p c JOIN p e ON e.object_name = c.object_name AND e.specialty = c.specialty AND e.university = c.university
+                    AND e.year <= c.year GROUP BY ALL HAVING count(*) >= 2),
+r AS (
+  SELECT a.year - f.year AS h, my + slope * (a.year - mx) AS forecast, a.salary AS actual, f.salary AS last
+  FROM f JOIN p a USING (object_name, specialty, university) WHERE a.year - f.year BETWEEN 1 AND 3)
+SELECT CAST(h AS INTEGER) AS horizon, count(*) AS n_forecasts, avg(forecast - actual) AS mean_error, avg(abs(forecast - actual)) AS mae,
+       avg(abs(last - actual)) AS naive_mae,
+       avg(CASE WHEN abs(actual - forecast) <= 0.15 * abs(forecast) + 1e-9 * abs(forecast) THEN 1.0 ELSE 0.0 END) AS within_bounds
+FROM r GROUP BY h
+"""

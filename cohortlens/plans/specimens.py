@@ -24,9 +24,11 @@ from cohortlens.plans.ingest import READ_CASE_FILES_SQL
 from cohortlens.plans.tracking import UNKNOWN_CLASS, request_problem
 from cohortlens.session import new_run_dir, stage_writer
 from cohortlens.sources.case_files import case_status, read_cases
+from cohortlens.sources.log_tables import create_log_tables, log_predictions
 from cohortlens.sources.tables import (
     CASE_FILES_TABLE,
     CLASS_NAMES_TABLE,
+    PREDICTION_LOG_TABLE,
     REQUESTS_TABLE,
     SPECIMENS_TABLE,
     read_table,
@@ -301,18 +303,43 @@ def score_requests(spark: SparkSession, root: str, model_name: str = DEFAULT_MOD
                         "class_name", "confidence")
 
 
-def score_requests_gnb(spark: SparkSession, root: str) -> DataFrame:
-    """Score every valid request with the Gaussian naive Bayes model; posterior as confidence."""
+def _score_with_gnb(spark: SparkSession, root: str, rows: DataFrame) -> DataFrame:
+    """``rows`` (with f0-f3) with label, prediction_id, class_name and confidence of the Gaussian naive Bayes model."""
     train, stats = _all_rows_scaled(spark, root)
     model = fit_gaussian_nb(train, FEATURES, "label")
+    scored = predict_gaussian_nb(apply_standardizer(rows, stats, FEATURES), model, FEATURES).withColumnRenamed("prediction", "label")
+    return _with_class_ids(scored, read_table(spark, root, CLASS_NAMES_TABLE), "label")
+
+
+def score_requests_gnb(spark: SparkSession, root: str) -> DataFrame:
+    """Score every valid request with the Gaussian naive Bayes model; posterior as confidence."""
     rows = valid_requests(read_table(spark, root, REQUESTS_TABLE))
-    scaled = apply_standardizer(rows.select("request_id", "arrived_at", *FEATURES), stats, FEATURES)
-    scored = predict_gaussian_nb(scaled, model, FEATURES).withColumnRenamed("prediction", "label")
-    named = _with_class_ids(scored, read_table(spark, root, CLASS_NAMES_TABLE), "label")
+    named = _score_with_gnb(spark, root, rows.select("request_id", "arrived_at", *FEATURES))
     return named.select("request_id", "arrived_at", "label", F.col("prediction_id").cast("int").alias("prediction"),
                         "class_name", "confidence")
 
 
+def log_scored_requests(spark: SparkSession, root: str, log_folder: str | None = None,
+                        at: dt.datetime | None = None) -> DataFrame:
+    """Score each request once and add it to the prediction log; returns the whole log.
+
+    New rows are appended to the ``predictions`` table in ``log_folder``, which
+    is created if absent; with the stored ``prediction_log`` it forms the log. Rows
+    are never rewritten, and a request that was logged before is left out, so the job can be repeated. Of a
+    request's rows the first to arrive counts, if it holds four finite values.
+    """
+    path = create_log_tables(spark, log_folder or new_run_dir(spark, "request_log"))["predictions"]
+    stored = read_table(spark, root, PREDICTION_LOG_TABLE)
+    first = read_table(spark, root, REQUESTS_TABLE).groupBy("request_id").agg(
+        F.min(F.struct("arrived_at", "received_at", "user_id", "model_version", "features")).alias("_r")).select("request_id", "_r.*")
+    finite = ~F.exists("features", lambda x: F.abs(x) == float("inf"))
+    scored = _score_with_gnb(spark, root, valid_requests(first).where(finite)).select(
+        "request_id", F.col("features").alias("input_features"), F.col("prediction_id").alias("prediction"), "confidence",
+        "user_id", "model_version")
+    added = log_predictions(spark, path, scored, at=at, after_id=stored.agg(F.max("id")).first()[0] or 0)
+    return stored.unionByName(added.select(*stored.columns))
+
+
 # ------------------------------------------------------------ reference SQL
 
 _SPECIMEN_STATS_SQL = """

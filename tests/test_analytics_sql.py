@@ -24,6 +24,7 @@ CASES = [
     (A.forecast_every_series, A.FORECAST_EVERY_SERIES_SQL),
     (A.top_specialties_matrix_all_regions, A.TOP_SPECIALTIES_MATRIX_ALL_REGIONS_SQL),
     (A.salary_forecast_all_series, A.SALARY_FORECAST_ALL_SERIES_SQL),
+    (A.backtest_salary_forecast, A.BACKTEST_SALARY_FORECAST_SQL),
     (A.salary_gender_gap, A.SALARY_GENDER_GAP_SQL),
     (A.series_coverage, A.SERIES_COVERAGE_SQL),
     (A.university_salary_trend, A.UNIVERSITY_SALARY_TREND_SQL),

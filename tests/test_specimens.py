@@ -176,8 +176,8 @@ def test_nearby_points_are_mostly_the_nearest(spark):
 
 @pytest.mark.parametrize("job", [S.logistic_regression_specimens, S.decision_tree_specimens,
                                  S.forest_classifier_specimens, S.linear_svm_specimens], ids=lambda j: j.__name__)
-def test_classifiers_match_most_labels(spark, small_dir, job):
-    rows = [r for r in job(spark, small_dir).collect() if r.prediction is not None and r.label is not None]
+def test_classifiers_match_most_labels(spark, medium_dir, job):
+    rows = [r for r in job(spark, medium_dir).collect() if r.prediction is not None and r.label is not None]
     assert rows and sum(r.prediction == r.label for r in rows) > 0.9 * len(rows)
 
 
@@ -185,11 +185,13 @@ def test_case_files_accept_only_one_object_with_two_arrays(spark):
     # Bodies made up for this test.
     bodies = {"a.json": '{"X": [{"0": 1, "1": 2, "2": 3, "3": 4}], "y": [{"0": "Floria minor"}]}',
               "b.json": '{"X": [], "y": []} and more', "c.json": '{"X": [], "y": []}, {"X": [], "y": []}',
-              "d.json": '{"X": [1, 2], "y": ["p", "q"]}', "e.json": '{"X": [1]}', "f.py": "x = 1"}
+              "d.json": '{"X": [1, 2], "y": ["p", "q"]}', "e.json": '{"X": [1]}', "f.py": "x = 1",
+              "g.json": "{'X': [], 'y': []}", "h.json": '{"X": [NaN], "y": ["p"]}', "i.json": '{"X": [{"0": NaN}], "y": ["p"]}'}
     table = spark.createDataFrame(list(bodies.items()), "file_name string, body string")
     status = {r.file_name: (r.status, r.n_cases) for r in S.case_status(table).collect()}
     assert status == {"a.json": ("ok", 1), "b.json": ("malformed", 0), "c.json": ("malformed", 0), "d.json": ("ok", 2),
-                      "e.json": ("malformed", 0), "f.py": ("not_json", 0)}
+                      "e.json": ("malformed", 0), "f.py": ("not_json", 0), "g.json": ("malformed", 0), "h.json": ("malformed", 0),
+                      "i.json": ("malformed", 0)}
     case = S.read_cases(table).where("file_name = 'a.json'").first()
     assert (case.f0, case.f3, case.label) == (1.0, 4.0, "Floria minor")
 
@@ -207,3 +209,29 @@ def test_score_case_files_records_experiments(spark, small_dir, tmp_path):
     assert all(abs(float(r.score) - per_file[r.tests][1]) < 1e-12 for r in runs)
     status = {r.file_name: r.status for r in S.case_status(spark.read.parquet(f"{small_dir}/case_files.parquet")).collect()}
     assert all(status[f] == "ok" for f in per_file)
+
+
+def test_requests_are_logged_once(spark, odd_dir, tmp_path):
+    before = {r.id: r for r in spark.read.parquet(f"{odd_dir}/prediction_log.parquet").collect()}
+    requests = spark.read.parquet(f"{odd_dir}/prediction_requests.parquet").collect()
+    arrived = {}
+    for r in requests:
+        arrived[r.request_id] = min(arrived.get(r.request_id, r.arrived_at), r.arrived_at)
+    first = {}
+    for r in requests:
+        if r.arrived_at == arrived[r.request_id]:
+            first.setdefault(r.request_id, []).append(r)
+
+    def valid(r):
+        return r.features is not None and len(r.features) == 4 and all(x is not None and math.isfinite(x) for x in r.features)
+
+    least = sum(all(map(valid, rows)) for rows in first.values())
+    most = sum(any(map(valid, rows)) for rows in first.values())
+    log = S.log_scored_requests(spark, odd_dir, log_folder=str(tmp_path / "log"))
+    rows = {r.id: r for r in log.collect()}
+    assert len(rows) == log.count() and least <= len(rows) - len(before) <= most
+    assert all(str(rows[i]) == str(r) for i, r in before.items())
+    added = [r for i, r in rows.items() if i not in before]
+    assert all(r.model_version and 0 < r.confidence <= 1 and len(r.input_features) == 4 for r in added)
+    again = S.log_scored_requests(spark, odd_dir, log_folder=str(tmp_path / "log"))
+    assert sorted(r.id for r in again.select("id").collect()) == sorted(rows)

@@ -9,6 +9,7 @@ from cohortlens.plans import ingest as I
 from cohortlens.plans import tracking as T
 from cohortlens.streaming import ingest as SI
 from cohortlens.streaming import monitoring as M
+from cohortlens.streaming import series_means as SM
 from cohortlens.streaming import serving as SV
 from tests.compare import assert_same_rows, duck
 
@@ -110,3 +111,19 @@ def test_ingest_keeps_releases_split_over_batches(spark, small_dir, tmp_path):
     _write_part(parts[0], str(src / "part-004.parquet"))
     got = SI.ingest_salary_releases(spark, small_dir, **options)
     assert_same_rows(got.toPandas(), I.read_salary_csv(spark, small_dir).toPandas())
+
+
+def test_series_means_for_any_order_batches_and_stops(spark, odd_dir, tmp_path):
+    lines = spark.read.parquet(f"{odd_dir}/salary_csv_lines.parquet")
+    src = tmp_path / "src"
+    src.mkdir()
+    # In descending order the headers come last; the first part is delivered twice.
+    parts = _parts(lines, 3, F.col("line_no").desc())
+    options = {"source": str(src), "work_dir": str(tmp_path / "work"), "max_files_per_trigger": 1}
+    for n, part in enumerate([parts[0], parts[1], parts[0], parts[2]]):
+        _write_part(part, str(src / f"part-{n:03d}.parquet"))
+        if n % 2:
+            got = SM.stream_series_means(spark, odd_dir, **options)
+    assert_same_rows(got.toPandas(), duck(odd_dir).execute(SM.STREAM_SERIES_MEANS_SQL).df())
+    bad = spark.read.parquet(str(tmp_path / "work" / "lines")).where("reason IS NOT NULL").select("file_name", "line_no", "reason", "line")
+    assert_same_rows(bad.toPandas(), duck(odd_dir).execute(I.QUARANTINE_SALARY_LINES_SQL).df())

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from cohortlens.plans import drift as D
 from cohortlens.plans import tracking as T
 from tests.compare import assert_same_rows, duck
 
@@ -19,6 +20,7 @@ CASES = [
     (T.prediction_class_mix_daily, T.PREDICTION_CLASS_MIX_DAILY_SQL),
     (T.experiment_leaderboard, T.EXPERIMENT_LEADERBOARD_SQL),
     (T.experiment_scores_by_model, T.EXPERIMENT_SCORES_BY_MODEL_SQL),
+    (D.feature_drift_monthly, D.FEATURE_DRIFT_MONTHLY_SQL),
     (T.validate_prediction_requests, T.VALIDATE_PREDICTION_REQUESTS_SQL),
 ]
 
