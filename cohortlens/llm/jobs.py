@@ -22,7 +22,7 @@ from cohortlens.sources.tables import read_table
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents with almost the same word shingles."""
-    return group_near_duplicates(read_table(spark, root, "documents")).drop("text_hash")
+    return group_near_duplicates(read_table(spark, root, "documents")).drop("text_hash", "root")
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:

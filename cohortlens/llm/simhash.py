@@ -133,7 +133,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """Group documents whose fingerprints are linked by steps of at most ``max_bits`` bits.
 
     Returns one row per input row: ``id_col``, fingerprint (16 hex digits),
-    component_id (the smallest id of the group) and text_hash. NULL, empty and
+    component_id (the smallest id of the group), text_hash and root (a fingerprint that names the group). NULL, empty and
     blank texts have fingerprint zero and are linked like any other. Rows with
     a NULL id belong to groups but never name one, so a group of such rows only
     has a NULL component_id. An empty table gives an empty result.
@@ -146,27 +146,24 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rooted = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     names = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = rooted.join(names, "root").select("fingerprint", "component_id")
+    named = rooted.join(names, "root").select("fingerprint", "component_id", "root")
     return marked.join(named, "fingerprint").select(
-        id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash")
+        id_col, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id", "text_hash", "root")
 
 
 def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The document with the smallest id of every group, with all its columns.
 
-    Rows with a NULL id stay. Of rows that share an id, those with the same
-    fingerprint group stay once.
+    Rows with a NULL id stay. A group is known by its fingerprints, so rows that share an id but not a group are
+    kept apart; of repeated rows one stays.
     """
     stage = stage_writer(docs.sparkSession, new_run_dir(docs.sparkSession, "simhash"))
-    grouped = stage(group_near_duplicates(docs, id_col, text_col, shingle_words, max_bits), "groups")
-    kept = docs
-    first = grouped.filter(F.col(id_col) == F.col("component_id")).groupBy(id_col, "component_id").agg(
-        F.min("text_hash").alias("kept_hash"), F.count("*").alias("n"))
-    others = grouped.join(first.select("component_id", "kept_hash"), "component_id").filter(
-        (F.col(id_col) != F.col("component_id")) | (F.col("text_hash") != F.col("kept_hash")))
-    kept = drop_documents(kept, stage(others.select(id_col, "text_hash").distinct(), "others"), id_col, text_col)
-    if first.filter(F.col("n") > 1).isEmpty():
+    grouped = stage(group_near_duplicates(docs, id_col, text_col, shingle_words, max_bits).filter(F.col(id_col).isNotNull()), "groups")
+    own = F.struct(F.col(id_col), F.col("text_hash"))
+    first = grouped.groupBy("root").agg(F.min(own).alias("first"))
+    others = grouped.join(first, "root").filter(own != F.col("first")).select(id_col, "text_hash").distinct()
+    kept = drop_documents(docs, stage(others, "others"), id_col, text_col)
+    if grouped.groupBy(id_col, "text_hash").count().filter(F.col("count") > 1).isEmpty():
         return kept
-    named = kept.filter(F.col(id_col).isNotNull()).dropDuplicates([id_col])
-    return named.unionByName(kept.filter(F.col(id_col).isNull()))
+    return kept.filter(F.col(id_col).isNotNull()).dropDuplicates([id_col, text_col]).unionByName(kept.filter(F.col(id_col).isNull()))

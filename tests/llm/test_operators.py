@@ -79,10 +79,17 @@ def test_near_duplicate_groups(docs, none, texts):
     kept = simhash.keep_one_per_group(docs)
     assert kept.columns == docs.columns
     ids = [r.doc_id for r in kept.collect()]
-    assert len(ids) == len(set(ids)) and {1, 4, 7, 8, 11, None} <= set(ids) and not {2, 5, 6} & set(ids)
+    assert {1, 4, 7, 8, 11, None} <= set(ids) and not {2, 5, 6} & set(ids) and ids.count(8) == 1 and ids.count(9) == 2
     assert simhash.group_near_duplicates(none).count() == 0
 
 
+def test_rows_that_share_an_id_are_kept_apart(spark):
+    a, b = prose(31, 90), prose(32, 90)
+    rows = [(9, a), (20, a), (9, b), (30, b), (9, a)]
+    kept = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept)) == sorted([(9, a), (9, b)])
+
+
 def test_shared_blocks_beyond_the_join_limit(spark, monkeypatch):
     monkeypatch.setattr(simhash, "JOINED_BLOCK", 3)
     monkeypatch.setattr(simhash, "PIECE", 4)
