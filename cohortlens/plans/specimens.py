@@ -75,7 +75,8 @@ def prepare_specimen_splits(spark: SparkSession, root: str, save_to: str | None
     return stored.select("idx", "split", *FEATURES, "label")
 
 
-def _scaled_splits(spark: SparkSession, root: str, folder: str):
+def scaled_splits(spark: SparkSession, root: str, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Scaled complete training and test rows and the scaler; splits and scaler are saved in ``folder``."""
     splits = complete_rows(prepare_specimen_splits(spark, root, save_to=f"{folder}/splits"))
     train = splits.where(F.col("split") == "train")
     stats = fit_standardizer(train, FEATURES)
@@ -96,7 +97,7 @@ def train_specimen_classifiers(spark: SparkSession, root: str, models: tuple = M
     parameters; the scaler statistics under ``<save_to>/scaler``.
     """
     folder = save_to or new_run_dir(spark, "specimen_models")
-    train, test, _ = _scaled_splits(spark, root, folder)
+    train, test, _ = scaled_splits(spark, root, folder)
     train = train.persist()
     test = test.persist()
     results = []
