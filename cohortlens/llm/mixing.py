@@ -1,10 +1,12 @@
 """Mix document sources to target weights by Pareto order sampling.
 
-Each source gets a target number of words. What the target holds in whole
-copies of the source is taken for certain; the rest is a sample. Every document
-has a random number u and an inclusion probability p, and the documents with
-the smallest odds ratio ``(u / (1 - u)) / (p / (1 - p))`` fill the rest of the
-target.
+Each source gets a target number of words, and each document an expected number
+of copies. Long documents are expected more often than short ones of the same
+source, since they are rare and carry the distant references a model has to
+learn. The whole copies are taken for certain; what is left of the expectation
+is the document's inclusion probability p. With a random number u, the
+documents of smallest odds ratio ``(u / (1 - u)) / (p / (1 - p))`` fill the rest
+of the target.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from cohortlens.session import new_run_dir, stage_writer
 WEIGHTS = (5, 2, 1)
 MOST_COPIES = 3
 SEED = 7
+# Expected copies grow with this power of a document's length; 0 treats all documents of a source alike.
+LENGTH_POWER = 0.25
 # The cut is found among this many ranges of the rank first, so only one of them has to be sorted.
 RANGES = 65536
 
@@ -65,18 +69,42 @@ def source_targets(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: f
         "source_key", "source_size", "target")
 
 
-def sampling_plan(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: float = MOST_COPIES) -> DataFrame:
-    """Per source: whole copies of everything, inclusion probability p, and the rank of the last extra document.
+def expected_copies(sized: DataFrame, targets: DataFrame, most: float = MOST_COPIES,
+                    length_power: float = LENGTH_POWER) -> DataFrame:
+    """Expected copies per source and length class, so that the expected words of a source are its target.
 
-    ``sized`` is a stored table with source, source_key, size, u and text_hash.
+    A class holds lengths up to twice its shortest one, so a source has a few dozen at most. Copies are in proportion
+    to the class's length to the power of ``length_power``, but ``most`` at most; what a full class can't take
+    goes to the others.
     """
-    factor = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    plan = source_targets(sized, weights, most).withColumn("copies", F.floor(factor + 1e-9)).withColumn(
-        "p", F.greatest(factor - F.col("copies"), F.lit(0.0)))
-    plan = plan.withColumn("rest", F.col("p") * F.col("source_size"))
-    drawn = sized.join(plan.filter("p > 0"), "source_key").withColumn("rank", _rank(F.col("u"), F.col("p"))).withColumn(
+    classes = sized.groupBy("source_key", "length_class").agg(F.sum("size").alias("words")).join(targets, "source_key")
+    weighted = classes.withColumn("weight", F.pow(F.lit(2.0), length_power * F.col("length_class")))
+    longest = Window.partitionBy("source_key").orderBy(F.col("length_class").desc())
+    longer = longest.rowsBetween(Window.unboundedPreceding, -1)
+    others = longest.rowsBetween(0, Window.unboundedFollowing)
+    load = F.sum(F.col("words") * F.col("weight")).over(others)
+    left = F.col("target") - most * F.coalesce(F.sum("words").over(longer), F.lit(0))
+    levelled = weighted.withColumn("level", F.when(load > 0, left / load).otherwise(0.0)).withColumn(
+        "full", F.col("level") * F.col("weight") >= most)
+    share = F.max(F.when(~F.col("full"), F.col("level"))).over(Window.partitionBy("source_key"))
+    return levelled.withColumn("expected", F.when(F.col("full"), F.lit(float(most))).otherwise(
+        share * F.col("weight"))).select("source_key", "length_class", "words", "source_size", "target", "expected")
+
+
+def sampling_plan(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: float = MOST_COPIES,
+                  length_power: float = LENGTH_POWER) -> DataFrame:
+    """Per source and length class: certain copies, inclusion probability p, and the rank of the source's last extra document.
+
+    ``sized`` is a stored table with source, source_key, length_class, size, u and text_hash.
+    """
+    plan = expected_copies(sized, source_targets(sized, weights, most), most, length_power)
+    plan = plan.withColumn("copies", F.floor(F.col("expected") + 1e-9)).withColumn(
+        "p", F.when(F.col("expected") - F.col("copies") > 1e-9, F.col("expected") - F.col("copies")).otherwise(0.0))
+    plan = plan.withColumn("rest", F.sum(F.col("p") * F.col("words")).over(Window.partitionBy("source_key")))
+    drawn = sized.join(plan.filter("p > 0").select("source_key", "length_class", "p", "rest"), [
+        "source_key", "length_class"]).withColumn("rank", _rank(F.col("u"), F.col("p"))).withColumn(
         "range", F.least(F.floor(F.col("rank") * RANGES), F.lit(RANGES - 1)))
-    words = drawn.groupBy("source_key", "range", "rest").agg(F.sum("size").alias("words"))
+    words = drawn.groupBy("source_key", "range").agg(F.sum("size").alias("words"), F.max("rest").alias("rest"))
     upto = F.sum("words").over(Window.partitionBy("source_key").orderBy("range"))
     border = words.withColumn("upto", upto).filter((F.col("upto") > F.col("rest")) & (
         F.col("upto") - F.col("words") <= F.col("rest"))).select(
@@ -86,51 +114,60 @@ def sampling_plan(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: fl
     last = F.max(F.when(F.col("upto") - F.col("size") / 2 <= F.col("rest"), F.struct("rank", "text_hash")))
     start = F.struct((F.first("range") / RANGES).alias("rank"), F.lit(-(2 ** 63)).alias("text_hash"))
     cuts = inside.groupBy("source_key").agg(F.coalesce(last, start).alias("cut"))
-    return plan.join(cuts, "source_key", "left").select("source_key", "source_size", "target", "copies", "p", "cut")
+    return plan.join(cuts, "source_key", "left").select(
+        "source_key", "length_class", "source_size", "target", "copies", "p", "cut")
 
 
 def _with_copies(rows: DataFrame, plan: DataFrame) -> DataFrame:
     """Add how often the mix takes each row; without a cut every document fits."""
     extra = (F.col("p") > 0) & (F.col("cut").isNull() | (
         F.struct(_rank(F.col("u"), F.col("p")).alias("rank"), F.col("text_hash")) <= F.col("cut")))
-    return rows.join(plan, "source_key").withColumn("copies", F.col("copies") + F.when(extra, 1).otherwise(0))
+    return rows.join(plan, ["source_key", "length_class"]).withColumn("copies", F.col("copies") + F.when(extra, 1).otherwise(0))
 
 
 def _prepared(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> dict[str, Column]:
     hashed = text_hash(docs[text_col])
-    return {"source_key": _source_key(docs[source_col]), "text_hash": hashed, "u": _random(docs[id_col], hashed, seed)}
+    # Binary digits of the number of bytes: lengths of one class differ by less than a factor of two.
+    length_class = F.length(F.bin(F.coalesce(F.octet_length(docs[text_col]), F.lit(0)).cast("long")))
+    return {"source_key": _source_key(docs[source_col]), "length_class": length_class, "text_hash": hashed,
+            "u": _random(docs[id_col], hashed, seed)}
 
 
 def _plan_for(docs: DataFrame, id_col: str, text_col: str, source_col: str, weights: tuple[int, ...], most: float,
-              seed: int) -> tuple[DataFrame, DataFrame]:
+              seed: int, length_power: float) -> tuple[DataFrame, DataFrame]:
     stage = stage_writer(docs.sparkSession, new_run_dir(docs.sparkSession, "mixing"))
     prepared = _prepared(docs, id_col, text_col, source_col, seed)
     sized = stage(docs.select(
         docs[id_col].alias("id"), docs[source_col].cast("string").alias("source"),
         F.size(split_words(docs[text_col])).cast("long").alias("size"),
         *[column.alias(name) for name, column in prepared.items()]), "sizes")
-    return sized, stage(sampling_plan(sized, weights, most), "plan")
+    return sized, stage(sampling_plan(sized, weights, most, length_power), "plan")
 
 
 def measure_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[int, ...] = WEIGHTS, most: float = MOST_COPIES, seed: int = SEED) -> DataFrame:
+                weights: tuple[int, ...] = WEIGHTS, most: float = MOST_COPIES, seed: int = SEED,
+                length_power: float = LENGTH_POWER) -> DataFrame:
     """What the mix takes of each document, one row per input row.
 
     Returns ``id_col``, size (words), source_size, target (words of its
     source), copies and taken (size times copies). NULL texts have size 0,
     NULL is a source of its own and comes last. Rows that repeat id and text
-    are taken equally often. An empty table gives an empty result.
+    are taken equally often. An empty table gives an empty result. Other columns may have any name.
     """
-    sized, plan = _plan_for(docs, id_col, text_col, source_col, weights, most, seed)
+    sized, plan = _plan_for(docs, id_col, text_col, source_col, weights, most, seed, length_power)
     return _with_copies(sized, plan).select(
         F.col("id").alias(id_col), "size", "source_size", F.coalesce("target", F.lit(0.0)).alias("target"),
         "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[int, ...] = WEIGHTS, most: float = MOST_COPIES, seed: int = SEED) -> DataFrame:
-    """The mixed documents, with all their columns; one taken several times is repeated."""
-    _, plan = _plan_for(docs, id_col, text_col, source_col, weights, most, seed)
+                weights: tuple[int, ...] = WEIGHTS, most: float = MOST_COPIES, seed: int = SEED,
+                length_power: float = LENGTH_POWER) -> DataFrame:
+    """The mixed documents, with all their columns; one taken several times is repeated.
+
+    NULL, empty and repeated rows are treated as in :func:`measure_mix`; a source without any word gives no rows.
+    """
+    _, plan = _plan_for(docs, id_col, text_col, source_col, weights, most, seed, length_power)
     prepared = _prepared(docs, id_col, text_col, source_col, seed)
     rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"),
                        *[column.alias(name) for name, column in prepared.items()])
