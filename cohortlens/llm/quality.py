@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,8 @@ STATISTICS = ("word_length", "symbols", "dup_lines", "repeats")
 # all; without a floor a single one would make a document an outlier.
 SPREAD_FLOOR = (0.06, 0.05, 0.06, 0.06)
 CORE_SHARE = 0.75
-CONCENTRATION_STEPS = 4
+# A step that shrinks no determinant by more than this (in logarithms) ends the search.
+SETTLED = 1e-6
 # A group of so many texts counts as much as its language does.
 LEAN = 50
 TAIL = 1e-6
@@ -128,7 +130,7 @@ def _moments(cells: DataFrame) -> DataFrame:
 
 
 def _factor(moments: DataFrame) -> DataFrame:
-    """Mean and Cholesky factor of the covariance per group."""
+    """``moments`` with the Cholesky factor of the covariance."""
     p, out = range(len(STATISTICS)), moments
     for i in p:
         for j in range(i + 1):
@@ -139,18 +141,25 @@ def _factor(moments: DataFrame) -> DataFrame:
                 value = value - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             value = F.sqrt(F.greatest(value, F.lit(1e-3))) if i == j else value / F.col(f"l{j}{j}")
             out = out.withColumn(f"l{i}{j}", value)
-    return out.select("grp", *[f"m{i}" for i in p], *[f"l{i}{j}" for i in p for j in range(i + 1)])
+    return out
 
 
-def _start(cells: DataFrame) -> DataFrame:
-    """Median and quartile distance per statistic, as a first estimate without correlations."""
+def _starts(cells: DataFrame) -> DataFrame:
+    """First estimates of each group, told apart by ``start``.
+
+    Two have the quartile distances as spreads and no correlations; their centres are the medians and the most frequent
+    combination of statistics. The third is the mean and covariance of all texts of the group.
+    """
     p = range(len(STATISTICS))
-    at = cells.groupBy("grp").agg(*[F.percentile(F.col(name), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
+    at = cells.groupBy("grp").agg(F.max_by(F.struct(*STATISTICS), F.struct("cell_n", *STATISTICS)).alias("mode"), *[F.percentile(F.col(name), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
                                                  F.col("cell_n")).alias(f"q{i}")
                                     for i, name in enumerate(STATISTICS)])
     spread = [F.greatest((F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349, F.lit(SPREAD_FLOOR[i] * SCALE)) for i in p]
-    return at.select("grp", *[F.col(f"q{i}")[1].alias(f"m{i}") for i in p],
-                     *[(spread[i] if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i in p for j in range(i + 1)])
+    factors = [(spread[i] if i == j else F.lit(0.0)).alias(f"l{i}{j}") for i in p for j in range(i + 1)]
+    medians = at.select("grp", *[F.col(f"q{i}")[1].cast("double").alias(f"m{i}") for i in p], *factors)
+    modes = at.select("grp", *[F.col(f"mode.{name}").cast("double").alias(f"m{i}") for i, name in enumerate(STATISTICS)], *factors)
+    starts = [medians, modes, _factor(_moments(cells)).select(medians.columns)]
+    return reduce(DataFrame.unionByName, [table.withColumn("start", F.lit(k)) for k, table in enumerate(starts)])
 
 
 def _with_distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
@@ -166,16 +175,30 @@ def _with_distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
 
 
 def _core(cells: DataFrame, stage: Callable[[DataFrame, str], DataFrame], name: str) -> DataFrame:
-    """Moments of the core of each group: the texts nearest to its centre."""
+    """Moments of the core of each group: the three quarters of its texts whose covariance has the smallest determinant.
+
+    From every start, the texts nearest to the centre give the next estimate, until no determinant shrinks any
+    more; the smallest one found counts.
+    """
+    def keyed(table: DataFrame) -> DataFrame:
+        return table.withColumn("grp", F.struct("grp", "start")).drop("start")
+
     nearest = Window.partitionBy("grp").orderBy("distance", *STATISTICS).rowsBetween(Window.unboundedPreceding, -1)
-    estimate = stage(_start(cells), f"{name}0")
-    for step in range(1, CONCENTRATION_STEPS + 1):
-        ranked = _with_distance(cells, estimate).withColumns({
+    estimate = stage(keyed(_starts(cells)).withColumn("least", F.lit(math.inf)), f"{name}0")
+    every = keyed(cells.withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(2)))))
+    determinant = sum((F.log(F.col(f"l{i}{i}")) for i in range(1, len(STATISTICS))), F.log("l00"))
+    steps = []
+    while not steps or not estimate.filter("shrinks").isEmpty():
+        ranked = _with_distance(every, estimate).withColumns({
             "before": F.coalesce(F.sum("cell_n").over(nearest), F.lit(0)),
             "of": F.sum("cell_n").over(Window.partitionBy("grp"))})
-        moments = stage(_moments(ranked.filter(F.col("before") < CORE_SHARE * F.col("of"))), f"{name}{step}")
-        estimate = _factor(moments)
-    return moments
+        core = _factor(_moments(ranked.filter(F.col("before") < CORE_SHARE * F.col("of")))).withColumn("size", determinant)
+        core = core.join(estimate.select("grp", "least"), "grp").withColumn("shrinks", F.col("size") < F.col("least") - SETTLED)
+        estimate = stage(core.withColumn("least", F.least("size", "least")), f"{name}{len(steps) + 1}")
+        steps.append(estimate)
+    columns = [c for c in estimate.columns if c == "n" or c[0] in "mc"]
+    return reduce(DataFrame.unionByName, steps).groupBy(F.col("grp.grp").alias("grp")).agg(
+        F.min_by(F.struct(*columns), F.struct("size", "grp.start")).alias("core")).select("grp", "core.*")
 
 
 def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

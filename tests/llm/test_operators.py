@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
 import os
 import zlib
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from cohortlens.llm import chats, hidden_markov, language, licenses, mixing, quality, repeats, simhash, token_files
 from cohortlens.llm.decontamination import drop_contaminated, find_benchmark_words
 from cohortlens.llm.text import lower_ascii
+from cohortlens.session import stage_writer
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 # Columns whose names the operators use themselves.
@@ -123,6 +125,24 @@ def test_mix_reaches_targets(spark, docs, none, texts):
     assert all(abs(r.n - r.target) <= 9 for r in taken)
 
 
+def test_mix_prefers_long_texts_and_keeps_targets(spark):
+    # Source b has a hundredth of the words of a, so it is full at three copies and a takes the rest.
+    rows = [(i, "a", "word " * (10 if i % 2 else 160)) for i in range(3000)] + [(5000 + i, "b", "word " * 85) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    taken = mixing.measure_mix(docs).collect()
+    of_a = [r for r in taken if r.doc_id < 5000]
+    words = {"a": 1500 * 170, "b": 30 * 85}
+    assert {r.target for r in taken if r.doc_id >= 5000} == {3.0 * words["b"]} and all(r.copies == 3 for r in taken if r.doc_id >= 5000)
+    target = words["a"] - 2 * words["b"]
+    assert all(abs(r.target - target) < 1e-6 for r in of_a) and abs(sum(r.taken for r in of_a) - target) <= 160
+    # Expected copies by hand: proportional to 2 ** (length class / 4), classes 6 (50 bytes) and 10 (800 bytes).
+    share = target / (1500 * 160 * 2 ** 2.5 + 1500 * 10 * 2 ** 1.5)
+    for size, expected in ((160, share * 2 ** 2.5), (10, share * 2 ** 1.5)):
+        assert abs(sum(r.copies for r in of_a if r.size == size) / 1500 - expected) < 0.05
+    alike = mixing.measure_mix(docs, length_power=0.0).where("doc_id < 5000").groupBy("size").agg(F.avg("copies")).collect()
+    assert abs(alike[0][1] - alike[1][1]) < 0.05
+
+
 def test_language_model_matches_plain_counts(docs, none, texts):
     counts = Counter()
     for i, t, _ in texts:
@@ -285,6 +305,21 @@ def test_quality_counts_and_verdicts(spark, docs, none, texts):
     assert len(kept & set(range(400))) >= 398 and not kept & set(range(1000, 1020))
 
 
+def test_core_has_the_smallest_determinant_of_all_subsets(spark, tmp_path):
+    # Nine ordinary texts and three alike far off; every set of nine of the twelve is tried.
+    ordinary = [(300 + 7 * i, (i * 5) % 9 * 4, (i * 7) % 9 * 3, (i * 4) % 9 * 5) for i in range(9)]
+    points = ordinary + [(900, 200 + i, 150, 190 - i) for i in range(3)]
+    cells = spark.createDataFrame([("g", *p, 1) for p in points], ["grp", *quality.STATISTICS, "cell_n"])
+    found = quality._core(cells, stage_writer(spark, str(tmp_path)), "core").collect()
+    floor = np.diag([(f * quality.SCALE) ** 2 for f in quality.SPREAD_FLOOR])
+    core = quality._chi2_quantile(0.75, 4)
+    widen = 0.75 / quality._chi2(core, 6)
+    best = min(itertools.combinations(points, 9), key=lambda chosen: np.linalg.det(
+        np.cov(np.array(chosen, float).T, bias=True) * widen + floor))
+    assert len(found) == 1 and found[0].n == 9
+    assert np.allclose([found[0][f"m{i}"] for i in range(4)], np.mean(best, axis=0))
+
+
 def test_quality_judges_small_groups_by_their_own_language(spark):
     # Made-up texts: a common language, and a rare one that has few spaces.
     def spaceless(seed: int) -> str:
