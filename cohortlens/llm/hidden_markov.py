@@ -29,7 +29,7 @@ PASSES = 3
 # The states start from a clustering of this many texts; Baum-Welch then runs over all of them.
 START_TEXTS = 400
 PRIOR = 2000.0
-# Longer texts are trained on in runs of this many tokens.
+# Training goes through longer texts in runs of this many tokens, side by side; the states carry over.
 RUN_TOKENS = 4096
 BATCH_TOKENS = 1 << 19
 # Words with more than this share of all tokens are looked up by broadcast: there are at most 50,000.
@@ -77,22 +77,53 @@ def log_likelihoods(sequences: list[np.ndarray], model: HiddenMarkovModel) -> np
     return out
 
 
-def expected_counts(sequences: list[np.ndarray], model: HiddenMarkovModel) -> np.ndarray:
-    """Baum-Welch counts, flat: starts, then moves, then classes by state."""
+def _borders(runs: list[np.ndarray], opens: np.ndarray, model: HiddenMarkovModel) -> tuple[np.ndarray, np.ndarray]:
+    """What the text before each run says about the state before it, and the text behind it about its last state.
+
+    How states pass through a run is worked out for all runs side by side, then chained along each text.
+    """
+    k = len(model.start)
+    before, behind = np.tile(model.start, (len(runs), 1)), np.ones((len(runs), k))
+    parts = np.flatnonzero(~opens | ~np.append(opens[1:], True))  # runs of texts with several runs
+    through = {}
+    for chosen, steps in _by_step([runs[i] for i in parts]):
+        passed = np.where(opens[parts[chosen]][:, None, None], np.eye(k), model.move)
+        for t, seen in enumerate(steps):
+            now = (passed[:len(seen)] if t == 0 else passed[:len(seen)] @ model.move) * model.emit[seen][:, None, :]
+            passed[:len(seen)] = now / now.sum(axis=(1, 2))[:, None, None]
+        through.update(zip(parts[chosen].tolist(), passed))
+    for i in parts[~opens[parts]].tolist():
+        now = before[i - 1] @ through[i - 1]
+        before[i] = now / now.sum()
+    for i in parts[~opens[parts]][::-1].tolist():
+        now = through[i] @ behind[i]
+        behind[i - 1] = now / now.sum()
+    return before, behind
+
+
+def expected_counts(sequences: list[np.ndarray], model: HiddenMarkovModel, run_tokens: int = RUN_TOKENS) -> np.ndarray:
+    """Baum-Welch counts of whole sequences, flat: starts, then moves, then classes by state.
+
+    Memory is bounded by ``run_tokens``, which does not change the counts.
+    """
     k = len(model.start)
-    start, move, emit = (x.astype(np.float32) for x in (model.start, model.move, model.emit))
+    runs = [s[a:a + run_tokens] for s in sequences for a in range(0, len(s), run_tokens)]
+    opens = np.array([a == 0 for s in sequences for a in range(0, len(s), run_tokens)], bool)
+    before_runs, behind_runs = (x.astype(np.float32) for x in _borders(runs, opens, model))
+    move, emit = model.move.astype(np.float32), model.emit.astype(np.float32)
     starts, moves, classes = np.zeros(k), np.zeros((k, k)), np.zeros((CLASSES + 1, k))
-    for _, steps in _by_step(sequences):
+    for chosen, steps in _by_step(runs):
+        entry, first = before_runs[chosen], opens[chosen]
         forward = []
         for t, seen in enumerate(steps):
-            now = (np.broadcast_to(start, (len(seen), k)) if t == 0 else forward[-1][:len(seen)] @ move)
+            now = np.where(first[:, None], entry, entry @ move) if t == 0 else forward[-1][:len(seen)] @ move
             now = now * emit[seen]
             forward.append(now / now.sum(axis=1)[:, None])
         later = np.zeros((0, k), np.float32)
         shares = []
         for t in range(len(steps) - 1, -1, -1):
-            # What follows each sequence; one that ends here has nothing to explain.
-            backward = np.ones((len(steps[t]), k), np.float32)
+            # What follows each run; of one that ends here, the rest of its text.
+            backward = behind_runs[chosen[:len(steps[t])]]
             if len(later):
                 backward[:len(later)] = later @ move.T
                 before = forward[t][:len(later)]
@@ -103,7 +134,9 @@ def expected_counts(sequences: list[np.ndarray], model: HiddenMarkovModel) -> np
             shares.append(share)
             later = backward * emit[steps[t]]
             later /= later.sum(axis=1)[:, None]
-        starts += shares[-1].sum(axis=0)
+        starts += shares[-1][first].sum(axis=0)
+        before, later = entry[~first], later[~first]
+        moves += move * (before.T @ (later / ((before @ move) * later).sum(axis=1)[:, None]))
         seen, share = np.concatenate(steps), np.concatenate(shares[::-1])
         for state in range(k):
             classes[:, state] += np.bincount(seen, share[:, state], CLASSES + 1)
@@ -164,8 +197,7 @@ def train(texts: DataFrame, overall: np.ndarray) -> HiddenMarkovModel:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total: np.ndarray | float = 0.0
             for batch in batches:
-                runs = [s[a:a + RUN_TOKENS] for s in _sequences(batch.column(0)) for a in range(0, len(s), RUN_TOKENS)]
-                total = total + expected_counts(runs, shared.value)
+                total = total + expected_counts(_sequences(batch.column(0)), shared.value)
             if isinstance(total, np.ndarray):
                 at = np.flatnonzero(total)
                 yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["cell", "n"])

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import math
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
 
@@ -286,6 +287,35 @@ def test_license_notices(spark, docs, none):
     assert licenses.find_licenses(docs).count() == 0 and licenses.find_licenses(none).count() == 0
 
 
+def test_every_notice_is_retrieved_where_brute_force_finds_it(spark, none):
+    def shingles(text):
+        words = re.findall("[a-z0-9]+", text.lower())
+        return [tuple(words[a:a + 5]) for a in range(len(words) - 4)]
+
+    rows, want = [], set()
+    for i, (_, notice) in enumerate(licenses.NOTICES):
+        words = notice.split()
+        changed = " ".join(words[:-3] + ["qqq"] + words[-2:])
+        for key, text in ((2 * i, notice), (2 * i + 1, changed)):
+            rows.append((key, f"{prose(i, 7 * i)} {text} {prose(i + 50, 90)}"))
+            shares = {n: len(set(shingles(x)) & set(shingles(text))) / len(set(shingles(x))) for n, (_, x) in enumerate(licenses.NOTICES)}
+            best = max(shares.values())
+            want |= {(key, licenses.NOTICES[n][0], round(x, 9)) for n, x in shares.items() if x == best >= 0.8}
+    found = licenses.find_licenses(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {(r.doc_id, r.license, round(r.containment, 9)) for r in found.collect()} == want
+    assert {"GPL", "LGPL", "AGPL"} <= {name for _, name, _ in want}
+
+
+def test_language_model_counts_do_not_depend_on_run_length():
+    rng = np.random.default_rng(2)
+    model = hidden_markov.HiddenMarkovModel(rng.dirichlet([1] * 3), rng.dirichlet([1] * 3, 3), rng.dirichlet([1] * (hidden_markov.CLASSES + 1), 3).T)
+    seen = [rng.integers(0, 50, n) for n in (1, 7, 8, 20, 41, 3)]
+    whole = hidden_markov.expected_counts(seen, model, 1000)
+    assert np.isclose(whole[:3].sum(), 6) and np.isclose(whole[3:12].sum(), 80 - 6)
+    for run in (1, 4, 7):
+        assert np.allclose(hidden_markov.expected_counts(seen, model, run), whole, atol=1e-3)
+
+
 def test_quality_counts_and_verdicts(spark, docs, none, texts):
     rows = quality.judge_quality(docs).collect()
     want = Counter()
