@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators.classifiers import FEATURES, MODEL_NAMES, fit_model, load_model
@@ -341,6 +341,23 @@ def log_scored_requests(spark: SparkSession, root: str, log_folder: str | None =
     return stored.unionByName(added.select(*stored.columns))
 
 
+def rescore_prediction_log(spark: SparkSession, root: str) -> DataFrame:
+    """How often the naive Bayes model would answer a logged prediction otherwise.
+
+    Output: model_version, prediction (as logged), new_prediction (NULL if the predicted label names no class), n_predictions,
+    share (of the version's rescored rows) and avg_confidence (as logged). Rows without four finite measurements are left out.
+    """
+    stored = read_table(spark, root, PREDICTION_LOG_TABLE).withColumnRenamed("input_features", "features")
+    finite = ~F.exists("features", lambda x: F.abs(x) == float("inf"))
+    rows = valid_requests(stored).where(finite).select("model_version", F.col("prediction").alias("logged"),
+                                                       F.col("confidence").alias("logged_confidence"), *FEATURES)
+    counts = _score_with_gnb(spark, root, rows).groupBy("model_version", "logged", "prediction_id").agg(
+        F.count("*").alias("n_predictions"), F.avg("logged_confidence").alias("avg_confidence"))
+    of_version = F.sum("n_predictions").over(Window.partitionBy("model_version"))
+    return counts.select("model_version", F.col("logged").alias("prediction"), F.col("prediction_id").cast("int").alias("new_prediction"),
+                         "n_predictions", (F.col("n_predictions") / of_version).alias("share"), "avg_confidence")
+
+
 # ------------------------------------------------------------ reference SQL
 
 _SPECIMEN_STATS_SQL = """
@@ -405,6 +422,21 @@ SELECT request_id, arrived_at, cls AS label, class_id AS prediction, COALESCE(cl
 FROM norm LEFT JOIN class_names ON cls = class_name WHERE rn = 1
 """
 
+RESCORE_PREDICTION_LOG_SQL = f"""
+WITH {_NB_MODEL_SQL},
+req AS (
+  SELECT id, model_version, prediction, confidence, (input_features[1] - m0) / s0 AS q0, (input_features[2] - m1) / s1 AS q1,
+         (input_features[3] - m2) / s2 AS q2, (input_features[4] - m3) / s3 AS q3
+  FROM prediction_log, st
+  WHERE len(input_features) = 4 AND NOT list_bool_or(list_transform(
+    input_features, lambda x: x IS NULL OR CAST(x AS VARCHAR) IN ('nan', 'inf', '-inf')))),
+scored AS (
+  SELECT req.*, cls, row_number() OVER (PARTITION BY id ORDER BY {_nb_score_sql('q')} DESC, cls) AS rn FROM req, cls, eps)
+SELECT model_version, prediction, class_id AS new_prediction, count(*) AS n_predictions,
+       count(*) / sum(count(*)) OVER (PARTITION BY model_version) AS share, avg(confidence) AS avg_confidence
+FROM scored LEFT JOIN class_names ON cls = class_name WHERE rn = 1 GROUP BY 1, 2, 3
+"""
+
 _KNN_SQL = f"""
 WITH {_SPECIMEN_STATS_SQL},
 ts_keyed AS (

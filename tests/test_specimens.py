@@ -138,7 +138,8 @@ def test_score_requests_names_classes(spark, small_dir):
     (S.score_requests_gnb, S.SCORE_REQUESTS_GNB_SQL),
     (S.knn_case_predictions, S.KNN_CASE_PREDICTIONS_SQL),
     (S.case_accuracy, S.CASE_ACCURACY_SQL),
-], ids=["gaussian_nb_case_predictions", "score_requests_gnb", "knn_case_predictions", "case_accuracy"])
+    (S.rescore_prediction_log, S.RESCORE_PREDICTION_LOG_SQL),
+], ids=["gaussian_nb_case_predictions", "score_requests_gnb", "knn_case_predictions", "case_accuracy", "rescore_prediction_log"])
 @pytest.mark.parametrize("which", ["small", "odd"])
 def test_matches_reference_sql(spark, small_dir, odd_dir, job, sql, which):
     from tests.compare import assert_same_rows, duck
