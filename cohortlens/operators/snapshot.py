@@ -9,8 +9,10 @@ which makes the result the same on every rerun.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import null_if_nan, utc_year
@@ -20,6 +22,8 @@ CELL_KEY = (
     "object_level", "object_name", "gender", "education_level", "university",
     "specialty_section", "specialty", "year",
 )
+MEASURES = ("average_salary_fact_avg", "average_salary_fact_med", "average_salary_norm_avg", "average_salary_norm_med",
+            "percent_combine_work_and_study")
 
 
 def latest_per_cell(df: DataFrame, key: Sequence[str] = CELL_KEY, version_col: str = "loaded_at") -> DataFrame:
@@ -33,6 +37,34 @@ def latest_per_cell(df: DataFrame, key: Sequence[str] = CELL_KEY, version_col: s
     ])
 
 
+def merge_arrivals(stored: DataFrame, arrived: DataFrame, loaded_at: Column) -> DataFrame:
+    """Each cell of the table and of newly arrived rows, with what happened to it.
+
+    ``arrived`` has file_name and line_no; its last row per cell counts, and it is newer than all stored rows. Output:
+    the cell key, outcome (``kept``, ``new``, ``corrected`` or ``unchanged``), file_name and n (rows of the arrived line),
+    and the cell's current row as the struct ``row``. Only new and corrected rows get the time ``loaded_at``. NaN counts as NULL.
+    """
+    rest = [c for c in stored.columns if c not in CELL_KEY and c != "loaded_at"]
+    stored, arrived = (df.withColumns({c: null_if_nan(c) for c in ("year", *MEASURES)}) for df in (stored, arrived))
+    lines = arrived.groupBy("file_name", "line_no", *CELL_KEY, *rest).agg(F.count("*").alias("n"))
+    newest = lines.groupBy(*CELL_KEY).agg(F.max(F.struct("file_name", "line_no", "n", *rest)).alias("new"))
+
+    here, there = stored.alias("s"), newest.alias("a")
+    same_cell = reduce(and_, [F.col(f"s.{c}").eqNullSafe(F.col(f"a.{c}")) for c in CELL_KEY])
+    same = reduce(and_, [F.col(f"s.{c}").eqNullSafe(F.col(f"new.{c}")) for c in MEASURES])
+    # Of rows loaded at the same time, one that equals the arrived row stays.
+    old = here.join(there, same_cell, "left").select("s.*", same.alias("same")).groupBy(*CELL_KEY).agg(
+        F.max(F.struct("loaded_at", "same", *rest)).alias("old"))
+    cells = newest.unionByName(old, allowMissingColumns=True).groupBy(*CELL_KEY).agg(
+        F.max("new").alias("new"), F.max("old").alias("old"))
+    outcome = (F.when(F.col("new").isNull(), "kept").when(F.col("old").isNull(), "new")
+               .when(F.col("old.same"), "unchanged").otherwise("corrected"))
+    added = F.struct(loaded_at.alias("loaded_at"), *[F.col(f"new.{c}").alias(c) for c in rest])
+    held = F.struct("old.loaded_at", *[F.col(f"old.{c}").alias(c) for c in rest])
+    return cells.withColumn("outcome", outcome).select(
+        *CELL_KEY, "outcome", "new.file_name", "new.n", F.when(F.col("outcome").isin("new", "corrected"), added).otherwise(held).alias("row"))
+
+
 def first_and_latest(df: DataFrame, key: Sequence[str] = CELL_KEY, version_col: str = "loaded_at",
                      value_col: str = "average_salary_norm_med") -> DataFrame:
     """Per cell: the value in its first and in its latest release, and how many releases it has.

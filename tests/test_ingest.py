@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import cleaning
-from cohortlens.operators.snapshot import latest_per_cell, upsert_snapshot
+from cohortlens.operators.snapshot import CELL_KEY, latest_per_cell, upsert_snapshot
 from cohortlens.plans import ingest as I
 from cohortlens.sources.salary_csv import NULL_TOKENS, parse_release_lines
 from tests.compare import assert_same_rows, duck
@@ -21,6 +21,7 @@ CASES = [
     (I.latest_salary_snapshot, I.LATEST_SALARY_SNAPSHOT_SQL),
     (I.late_release_corrections, I.LATE_RELEASE_CORRECTIONS_SQL),
     (I.release_revision_rates, I.RELEASE_REVISION_RATES_SQL),
+    (I.merge_release_files, I.MERGE_RELEASE_FILES_SQL),
 ]
 
 
@@ -194,3 +195,15 @@ def test_revisions_compare_releases_not_loads(spark, tmp_path):
     got = {r.university: (r.first_release, r.latest_release, r.first_salary, r.latest_salary, r.n_releases)
            for r in first_and_latest(spark.createDataFrame(rows, schema)).collect()}
     assert got == {"same": (2021, 2021, 2.0, 2.0, 1), "later": (2021, 2022, 3.0, 5.0, 2)}
+
+
+def test_merging_release_files_again_changes_nothing(spark, odd_dir, tmp_path):
+    first, second = str(tmp_path / "first"), str(tmp_path / "second")
+    counts = I.merge_release_files(spark, odd_dir, save_to=first, at=dt.datetime(2030, 1, 1)).toPandas()
+    table = spark.read.parquet(f"{first}/table")
+    fresh = counts["n_new"].sum() + counts["n_corrected"].sum()
+    assert fresh and table.where("loaded_at >= '2030-01-01'").count() == fresh
+    assert table.select(*CELL_KEY).distinct().count() == table.count()
+    again = I.merge_release_files(spark, odd_dir, table_at=f"{first}/table", save_to=second).toPandas()
+    assert again["n_new"].sum() == again["n_corrected"].sum() == 0
+    assert spark.read.parquet(f"{second}/table").exceptAll(table).isEmpty()
