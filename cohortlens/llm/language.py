@@ -135,12 +135,13 @@ def train_on(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", la
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
 
     # The choice reads only ids and languages; the texts of the chosen few are joined to it. Only hashes that
-    # are small enough for four times the texts wanted are ranked, however many a language has.
+    # are small enough for four times the texts wanted are ranked, however many a language has. The table of sizes
+    # has a row per language, like the model.
     drawn = labelled.select(F.col(id_col).alias("id"), F.col(language_col).alias("language"),
                             F.xxhash64(F.col(id_col).cast("string")).alias("drawn"))
     sizes = drawn.groupBy("language").agg(F.count("*").alias("n"))
     order = F.row_number().over(Window.partitionBy("language").orderBy("drawn", "id"))
-    chosen = drawn.join(sizes, "language").filter(
+    chosen = drawn.join(F.broadcast(sizes), "language").filter(
         F.col("drawn") <= 2.0 ** 64 * 4 * TEXTS_PER_LANGUAGE / F.col("n") - 2.0 ** 63).withColumn("place", order).filter(
         F.col("place") <= TEXTS_PER_LANGUAGE)
     texts = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
