@@ -236,3 +236,9 @@ def test_requests_are_logged_once(spark, odd_dir, tmp_path):
     assert all(r.model_version and 0 < r.confidence <= 1 and len(r.input_features) == 4 for r in added)
     again = S.log_scored_requests(spark, odd_dir, log_folder=str(tmp_path / "log"))
     assert sorted(r.id for r in again.select("id").collect()) == sorted(rows)
+
+
+def test_reloaded_forest_is_a_stored_table_and_predicts_the_same(spark, small_dir, tmp_path):
+    rows = S.model_save_reload(spark, small_dir, save_to=str(tmp_path)).collect()
+    assert rows and all(r.before == r.after is not None for r in rows)
+    assert spark.read.parquet(f"{tmp_path}/model/model/parts").select("tree").distinct().count() == 100
