@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cohortlens.operators.classifiers import FEATURES
+from cohortlens.operators.classifiers import FEATURES, fit_model
 from cohortlens.operators.knn import nearby_points, predict_nearest
 from cohortlens.operators.naive_bayes import fit_gaussian_nb, predict_gaussian_nb
 from cohortlens.plans import specimens as S
@@ -242,3 +242,20 @@ def test_reloaded_forest_is_a_stored_table_and_predicts_the_same(spark, small_di
     rows = S.model_save_reload(spark, small_dir, save_to=str(tmp_path)).collect()
     assert rows and all(r.before == r.after is not None for r in rows)
     assert spark.read.parquet(f"{tmp_path}/model/model/parts").select("tree").distinct().count() == 100
+
+
+def test_solver_passes_run_in_few_tasks(spark):
+    # Made-up points of two classes, dealt over many partitions.
+    rows = [(i, "ab"[i % 2], float(i % 2) + i % 7 / 10, i % 5 / 10, i % 3 / 10, i % 11 / 10) for i in range(400)]
+    train = spark.createDataFrame(spark.sparkContext.parallelize(rows, 16),
+                                  "idx long, label string, f0 double, f1 double, f2 double, f3 double")
+    spark.sparkContext.setJobGroup("solver", "fit a logistic regression")
+    try:
+        model = fit_model("logistic_regression", train)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getJobInfo(job).stageIds for job in status.getJobIdsForGroup("solver")]
+    tasks = sorted(sum(status.getStageInfo(stage).numTasks for stage in job) for job in stages)
+    assert len(tasks) > 8 and tasks[len(tasks) // 2] == 1
+    assert model.predict(train).where("prediction = label").count() == 400
