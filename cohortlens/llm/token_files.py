@@ -15,10 +15,11 @@ each document).
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
-from array import array
 from collections.abc import Iterator
+from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -33,45 +34,62 @@ END_ID = 1
 SHARD_IDS = 1 << 19
 # A rule takes 12 bytes and saves one symbol of at least two bytes per use.
 PAYING_USES = 7
-CACHED_WORDS = 200_000
-PIECE_BYTES = 4 << 20
+CACHED_WORDS = 1_000_000
+PIECE_BYTES = 16 << 20
 
 SHARD_SCHEMA = ("part int, shard int, n_ids long, width int, first_rule int, symbols binary, rules binary, "
                 "rule_lengths binary, doc_ids array<long>, doc_symbols array<int>, doc_lengths array<long>")
 
 
+def _by_pair(left: np.ndarray, right: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(a number for each pair, its place), ordered by pair and place."""
+    bits, low = int(max(left.max(), right.max())).bit_length(), int(at[-1]).bit_length()
+    if 2 * bits + low > 63:
+        pairs = left << 32 | right
+        order = np.argsort(pairs, kind="stable")
+        return pairs[order], at[order]
+    # Sorting numbers that hold pair and place is much faster than sorting places by pair.
+    keys = np.sort((left << bits | right) << low | at)
+    return keys >> low, keys & (1 << low) - 1
+
+
 def compress(ids: np.ndarray, first_rule: int, end_id: int = END_ID) -> tuple[np.ndarray, np.ndarray]:
     """(symbols, rules): the most frequent neighbours become rules, until no pair would pay for its rule."""
-    symbols, rules = ids.astype(np.int64), []
-    while len(symbols) > 1:
-        pairs = symbols[:-1] << 32 | symbols[1:]
-        pairs[(symbols[:-1] == end_id) | (symbols[1:] == end_id)] = -1
-        ordered = np.sort(pairs)
-        edges = np.concatenate(([0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1, [len(ordered)]))
-        counts, values = np.diff(edges), ordered[edges[:-1]]
-        counts[values < 0] = 0
+    n = len(ids)
+    symbols, rules, n_rules = ids.astype(np.int64), [np.zeros((0, 2), np.int64)], 0
+    # Symbols stay in place; these lead to the neighbours that are left.
+    after, before, kept = np.arange(1, n + 1), np.arange(-1, n), np.ones(n, bool)
+    at = np.arange(n - 1)
+    while True:
+        at = at[(symbols[at] != end_id) & (symbols[after[at]] != end_id)]
+        if not len(at):
+            break
+        pairs, places = _by_pair(symbols[at], symbols[after[at]], at)
+        first = np.flatnonzero(np.concatenate(([True], pairs[1:] != pairs[:-1])))
+        counts = np.diff(first, append=len(pairs))
         if counts.max() < PAYING_USES:
             break
         # Rarer pairs wait until the symbols of this round's rules can be part of them.
-        often = np.flatnonzero(counts >= max(PAYING_USES, counts.max() // 4))
-        often = often[np.argsort(-counts[often], kind="stable")]
-        chosen = values[often]
-        # A small hash table finds the pairs to replace; a pair that loses its slot waits for the next round.
-        table = np.full(1 << 20, -1, np.int64)
-        slot = (pairs * 0x9E3779B1 >> 16) & (len(table) - 1)
-        table[(chosen[::-1] * 0x9E3779B1 >> 16) & (len(table) - 1)] = np.arange(len(chosen))[::-1]
-        rule = table[slot]
-        at = np.flatnonzero((rule >= 0) & (chosen[rule] == pairs))
+        chosen = counts >= max(PAYING_USES, counts.max() // 64)
+        uses, example = np.repeat(chosen, counts), places[first[chosen]]
+        rules.append(np.stack((symbols[example], symbols[after[example]]), axis=1))
+        ordered = np.sort(places[uses] << 32 | np.repeat(np.arange(chosen.sum()), counts[chosen]))
+        heads, rule = ordered >> 32, ordered & 0xFFFFFFFF
         # Of overlapping pairs, every second one counts from the left.
-        runs = np.flatnonzero(np.concatenate(([True], at[1:] != at[:-1] + 1)))
-        at = at[(np.arange(len(at)) - np.repeat(runs, np.diff(np.append(runs, len(at))))) % 2 == 0]
-        base = first_rule + sum(map(len, rules))
-        symbols[at] = base + rule[at]
-        kept = np.ones(len(symbols), bool)
-        kept[at + 1] = False
-        symbols = symbols[kept]
-        rules.append(np.stack((chosen >> 32, chosen & 0xFFFFFFFF), axis=1))
-    return symbols, np.concatenate(rules) if rules else np.zeros((0, 2), np.int64)
+        runs = np.flatnonzero(np.concatenate(([True], after[heads[:-1]] != heads[1:])))
+        single = (np.arange(len(heads)) - np.repeat(runs, np.diff(runs, append=len(heads)))) % 2 == 0
+        heads, rule = heads[single], rule[single]
+        tails = after[heads]
+        symbols[heads] = first_rule + n_rules + rule
+        kept[tails] = False
+        after[heads] = after[tails]
+        before[after[tails]] = heads
+        n_rules += len(example)
+        # A pair that is too rare now stays so: only the others, and those with a new symbol, are counted again.
+        again = np.zeros(n + 1, bool)
+        again[places[np.repeat(counts >= PAYING_USES, counts)]] = again[heads] = again[before[heads]] = True
+        at = np.flatnonzero(again[:n] & kept & (after < n))
+    return symbols[kept], np.concatenate(rules)
 
 
 def rule_lengths(rules: np.ndarray, first_rule: int) -> np.ndarray:
@@ -118,49 +136,104 @@ class _Encoder:
         self.normalized.normalizer = normalizers.Sequence([])
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.size = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.end = array("I", [end_id]).tobytes()
-        self.known: dict[str, bytes] = {}
-        self.earlier: dict[str, bytes] = {}
+        # Where tokens are made of bytes, their lengths tell which word they belong to.
+        self.n_bytes = np.zeros(self.size, np.int64)
+        if "ByteLevel" in str(json.loads(definition)["pre_tokenizer"]):
+            suffix = json.loads(definition)["model"].get("end_of_word_suffix") or ""
+            for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+                self.n_bytes[number] = len(token.removesuffix(suffix))
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        self.lowers = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        plain = "".join(map(chr, range(32, 127))).lower()
+        self.keeps_plain = self.lowers and normalizer.normalize_str(plain) == plain
+        # Marks that are always tokens apart from the letter before them.
+        self.marks = [m for m in ".," if splitter is not None and all(
+            [part for part, _ in splitter.pre_tokenize_str(f"b{c}{m}")] == [f"b{c}", m] for c in ascii_letters)]
+        # Known words, the number of ids of each, the ids of all, and when each was last used. No word has a space.
+        self.words = pa.array([" ", *(f" {mark}" for mark in self.marks)])
+        self.ids = np.array([end_id], "<u4")
+        self.sizes, self.used, self.turn = np.ones(1, np.int64), np.zeros(len(self.words), np.int64), 0
+        self._learn(self.marks)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all texts in order, each with the end id; number of ids per text)."""
         lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         offsets = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         coded = pc.dictionary_encode(lists.flatten())
-        codes = self.codes(coded.dictionary.to_pylist()) + [self.end]
-        # The end id is one more word behind each text.
-        order = np.insert(coded.indices.to_numpy(), offsets[1:], len(codes) - 1)
-        ids = np.frombuffer(b"".join(map(codes.__getitem__, order.tolist())), "<u4")
-        ends = np.cumsum((np.fromiter(map(len, codes), np.int64, len(codes)) // 4)[order])
-        return ids, np.diff(ends[offsets[1:] + np.arange(len(texts))], prepend=0)
-
-    def codes(self, words: list[str]) -> list[bytes]:
-        """The ids of each word. Words not asked for since the store was last renewed are forgotten."""
-        known, earlier = self.known, self.earlier
-        found = [known.get(w) or earlier.get(w) for w in words]
-        new = [w for w, code in zip(words, found) if code is None]
-        coded = dict(zip(new, (code for at in range(0, len(new), 2000) for code in self._encode_words(new[at:at + 2000]))))
-        found = [coded[w] if code is None else code for w, code in zip(words, found)]
-        known.update(zip(words, found))
-        if len(known) > CACHED_WORDS:
-            self.known, self.earlier = {}, known
-        return found
-
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """Encode words side by side; each id belongs to the word that its text starts in."""
+        words, marks = self._stems(coded.dictionary)
+        order = coded.indices.to_numpy()
+        marks = marks[order]
+        order = self._places(words)[order]
+        # A mark is one more word behind its word, the end id one more behind each text.
+        marked = np.flatnonzero(marks)
+        order = np.insert(order, np.concatenate((marked + 1, offsets[1:])),
+                          np.concatenate((marks[marked], np.zeros(len(texts), np.int64))))
+        last = offsets[1:] + np.searchsorted(marked, offsets[1:]) + np.arange(len(texts))
+        sizes = self.sizes[order]
+        ends, starts = np.cumsum(sizes), np.cumsum(self.sizes) - self.sizes
+        ids = self.ids[np.repeat(starts[order] - (ends - sizes), sizes) + np.arange(sizes.sum())]
+        self._forget()
+        return ids, np.diff(ends[last], prepend=0)
+
+    def _stems(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """Words in the form they are remembered in, and the number of the mark taken off each, or 0."""
+        if self.lowers:
+            words = pc.if_else(pc.string_is_ascii(words), pc.ascii_lower(words), words)
+        marks = np.zeros(len(words), np.int64)
+        if self.marks:
+            apart = pc.match_substring_regex(words, f"[A-Za-z][{''.join(self.marks)}]$")
+            for number, mark in enumerate(self.marks, 1):
+                marks[pc.and_(apart, pc.ends_with(words, mark)).to_numpy(zero_copy_only=False)] = number
+        return pc.if_else(pa.array(marks > 0), pc.ascii_rtrim(words, "".join(self.marks) or " "), words), marks
+
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """The place of each word among the known ones; new words are encoded."""
+        found = pc.index_in(words, value_set=self.words)
+        places, missing = pc.fill_null(found, -1).to_numpy().astype(np.int64), words.filter(pc.is_null(found))
+        new = missing.unique()
+        places[places < 0] = len(self.words) + pc.index_in(missing, value_set=new).to_numpy()
+        self.words = pa.concat_arrays([self.words, new])
+        self._learn(new.to_pylist())
+        self.turn += 1
+        self.used = np.concatenate((self.used, np.zeros(len(new), np.int64)))
+        self.used[places] = self.turn
+        return places
+
+    def _learn(self, words: list[str]) -> None:
+        coded = [self._encode_words(words[at:at + 2000]) for at in range(0, len(words), 2000)]
+        self.ids = np.concatenate([self.ids, *(ids for ids, _ in coded)])
+        self.sizes = np.concatenate([self.sizes, *(sizes for _, sizes in coded)])
+
+    def _forget(self) -> None:
+        """Once there are too many words, keep the half that was used last."""
+        if len(self.words) > CACHED_WORDS:
+            keep = np.zeros(len(self.words), bool)
+            keep[np.argsort(-self.used, kind="stable")[:CACHED_WORDS // 2]] = True
+            keep[:1 + len(self.marks)] = True
+            self.ids = self.ids[np.repeat(keep, self.sizes)]
+            self.words, self.sizes, self.used = self.words.filter(pa.array(keep)), self.sizes[keep], self.used[keep]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, number of ids per word) of words encoded side by side."""
         text, tokenizer = " ".join(words), self.tokenizer
         if tokenizer.normalizer is not None:
             # Normalizing apart is faster, unless that makes other words or special tokens.
-            normal = tokenizer.normalizer.normalize_str(text)
+            plain = self.keeps_plain and text.isascii() and text.isprintable() and text.islower()
+            normal = text if plain else tokenizer.normalizer.normalize_str(text)
             parts = normal.split(" ")
             if len(parts) == len(words) and not any(token in normal for token in self.special):
                 text, words, tokenizer = normal, parts, self.normalized
+        if tokenizer is self.normalized:
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+            spaces = np.flatnonzero(np.frombuffer(f"{text} ".encode(), np.uint8) == 32)
+            ends, covered = spaces - np.arange(len(spaces)), np.cumsum(self.n_bytes[ids])
+            if len(ids) and covered[-1] == ends[-1] and np.isin(ends, covered).all():
+                return ids, np.diff(np.searchsorted(covered, ends) + 1, prepend=0)
+        # Each id belongs to the word that its text starts in.
         encoding = tokenizer.encode(text, add_special_tokens=False)
-        ids = np.array(encoding.ids, "<u4").tobytes()
         starts = np.array([start for start, _ in encoding.offsets], np.int64)
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-        cuts = [0, *(4 * np.searchsorted(starts, ends)).tolist()]
-        return [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+        return np.array(encoding.ids, "<u4"), np.diff(np.searchsorted(starts, ends), prepend=0)
 
 
 _encoders: dict[tuple[int, int], _Encoder] = {}
@@ -175,14 +248,17 @@ def _encoder(definition: str, end_id: int) -> _Encoder:
     return _encoders[key]
 
 
+def _runs(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Bounds of consecutive runs that add up to about ``most``, or hold one larger size."""
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(sizes) // most)) + 1).tolist(), len(sizes)]
+    return [(a, b) for a, b in zip(cuts, cuts[1:]) if b > a]
+
+
 def _pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """Slices of a batch with a bounded amount of text, or one long text each."""
     sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
-    groups = np.cumsum(sizes) // PIECE_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(sizes)]
-    for a, b in zip(cuts, cuts[1:]):
-        if b > a:
-            yield batch.slice(a, b - a)
+    for a, b in _runs(sizes.astype(np.int64), PIECE_BYTES):
+        yield batch.slice(a, b - a)
 
 
 def _shard(part: int, shard: int, doc_ids: list, ids: np.ndarray, lengths: np.ndarray, first_rule: int,
@@ -226,12 +302,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_col: s
         for batch in batches:
             for piece in _pieces(batch):
                 found, sizes = encoder.encode(piece.column(1))
-                doc_ids += piece.column(0).to_pylist()
-                ids.append(found)
-                lengths.append(sizes)
-                if sum(map(len, ids)) >= SHARD_IDS:
-                    yield _shard(part, shard, doc_ids, np.concatenate(ids), np.concatenate(lengths), encoder.size, end_id)
-                    doc_ids, ids, lengths, shard = [], [], [], shard + 1
+                ends = np.cumsum(sizes)
+                for a, b in _runs(sizes, SHARD_IDS):
+                    doc_ids += piece.column(0)[a:b].to_pylist()
+                    ids.append(found[ends[a] - sizes[a]:ends[b - 1]])
+                    lengths.append(sizes[a:b])
+                    if sum(map(len, ids)) >= SHARD_IDS // 2:
+                        yield _shard(part, shard, doc_ids, np.concatenate(ids), np.concatenate(lengths), encoder.size, end_id)
+                        doc_ids, ids, lengths, shard = [], [], [], shard + 1
         if doc_ids:
             yield _shard(part, shard, doc_ids, np.concatenate(ids), np.concatenate(lengths), encoder.size, end_id)
 

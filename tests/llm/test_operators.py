@@ -252,6 +252,34 @@ def test_ids_are_read_from_the_middle_of_a_shard():
         assert (token_files.ids_between(symbols, rules, lengths, 100, start, stop) == ids[start:stop]).all()
 
 
+def test_words_are_encoded_once_whatever_mark_or_case_they_have(monkeypatch):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    name = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(name, encoding="utf-8") as source:
+        encoder = token_files._Encoder(source.read(), 1)
+    asked = []
+    encode_words = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: asked.extend(words) or encode_words(words))
+    # Made up for this test: marks, letters that change when composed, odd spaces and a special token.
+    texts = ["Lorem ipsum, lorem. Ipsum", "LOREM, ipsum.", None, "a,, a., .a 'S, \"a\".", "J\u030c j\u030c, \u0130. \u00a0x, y\u3000z",
+             "<|endoftext|> lorem", "1, \u0663. \x1c\x00, </w>,"]
+    monkeypatch.setattr(token_files, "CACHED_WORDS", 8)
+    for _ in range(2):
+        ids, sizes = encoder.encode(pa.array(texts))
+        want = [[*Tokenizer.from_file(name).encode(t or "", add_special_tokens=False).ids, 1] for t in texts]
+        assert sizes.tolist() == [len(x) for x in want] and ids.tolist() == sum(want, [])
+        assert encoder.encode(pa.array(texts[:2]))[0].tolist() == sum(want[:2], [])
+    assert asked[:2] == ["lorem", "ipsum"] and len(encoder.words) <= 8 + len(asked)
+
+
+def test_symbols_of_large_vocabularies_are_compressed_too():
+    ids = np.tile(np.random.default_rng(3).integers(2, 1 << 30, 50), 40)
+    symbols, rules = token_files.compress(ids, 1 << 30)
+    assert len(symbols) < 0.1 * len(ids) and (token_files.expand(symbols, rules, 1 << 30) == ids).all()
+
+
 def test_chat_layouts_become_the_same_turns(spark):
     # Records made up for this test.
     records = ['{"messages": [{"role": "user", "content": "hi ### </turn> \\\\"}, {"role": "assistant", "content": "yo"}]}',
