@@ -171,9 +171,13 @@ class _Encoder:
         last = offsets[1:] + np.searchsorted(marked, offsets[1:]) + np.arange(len(texts))
         sizes = self.sizes[order]
         ends, starts = np.cumsum(sizes), np.cumsum(self.sizes) - self.sizes
-        ids = self.ids[np.repeat(starts[order] - (ends - sizes), sizes) + np.arange(sizes.sum())]
+        at = np.repeat(starts[order] - (ends - sizes), sizes)
+        lengths = np.diff(ends[last], prepend=0)
+        del order, sizes, ends, lists, coded
+        at += np.arange(len(at))
+        ids = self.ids[at]
         self._forget()
-        return ids, np.diff(ends[last], prepend=0)
+        return ids, lengths
 
     def _stems(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
         """Words in the form they are remembered in, and the number of the mark taken off each, or 0."""
